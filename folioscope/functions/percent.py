@@ -17,7 +17,7 @@ from pyspark.sql.types import DecimalType
 
 # Exact type for parsed export numbers: 18 integer digits, 12 decimals.
 NUMBER_TYPE = DecimalType(30, 12)
-ONE_HUNDREDTH = F.lit(Decimal("0.01"))
+ONE_HUNDREDTH = Decimal("0.01")
 
 
 def _col(c: str | Column) -> Column:
@@ -26,7 +26,7 @@ def _col(c: str | Column) -> Column:
 
 def pct_decimal(c: str | Column) -> Column:
     """Percent text as an exact decimal fraction; one trailing '%' is optional."""
-    return F.regexp_replace(_col(c), "%$", "").cast(NUMBER_TYPE) * ONE_HUNDREDTH
+    return F.regexp_replace(_col(c), "%$", "").cast(NUMBER_TYPE) * F.lit(ONE_HUNDREDTH)
 
 
 def pct(c: str | Column) -> Column:

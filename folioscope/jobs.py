@@ -8,10 +8,11 @@ compose live in ``folioscope.operators`` and take DataFrames.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folioscope.operators import attribution, audit, geography, history, holdings, summary, timeseries
-from folioscope.sources import dimensions
-from folioscope.sources.tables import read_table
+from folioscope.sources import dimensions, exports, landing, sinks
+from folioscope.sources.tables import fresh_folder, read_table
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -278,3 +279,105 @@ def landed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.clean_headers(_t(spark, tables_dir, "report_cells"))
+
+
+# Raw exports, landing and sinks -------------------------------------------------------------
+
+DROP_ROOT = exports.DEFAULT_ROOT
+
+
+def report_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.report_catalog(_t(spark, tables_dir, "portfolio_catalog"))
+
+
+def report_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.report_discovery(
+        _t(spark, tables_dir, "portfolio_catalog"), _t(spark, tables_dir, "export_files"), DROP_ROOT
+    )
+
+
+def missing_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.missing_reports(
+        _t(spark, tables_dir, "portfolio_catalog"), _t(spark, tables_dir, "export_files"), DROP_ROOT
+    )
+
+
+def report_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.report_scan(
+        _t(spark, tables_dir, "portfolio_catalog"), _t(spark, tables_dir, "export_files"), DROP_ROOT
+    )
+
+
+def report_subtables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.report_subtables(
+        _t(spark, tables_dir, "portfolio_catalog"), _t(spark, tables_dir, "export_files"), DROP_ROOT
+    )
+
+
+def rename_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cat, files = _t(spark, tables_dir, "portfolio_catalog"), _t(spark, tables_dir, "export_files")
+    dates = exports.folder_dates(files, DROP_ROOT)
+    scanned = exports.scanned_headers(cat, files, dates, DROP_ROOT)
+    return audit.rename_headers(scanned)
+
+
+def export_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the whole drop folder into a fresh landing folder and return its lines."""
+    folder = landing.LandingFolder(fresh_folder(spark, "landing"))
+    landing.land_exports(
+        spark, _t(spark, tables_dir, "portfolio_catalog"), _t(spark, tables_dir, "export_files"), folder, DROP_ROOT
+    )
+    return landing.read_lines(spark, folder)
+
+
+def history_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the history points partitioned by portfolio and date and read them back."""
+    path = fresh_folder(spark, "history_store")
+    sinks.write_history(_t(spark, tables_dir, "history_points"), path)
+    return sinks.read_history(spark, path).select(
+        "portfolio_code", "history", "as_of", "series", "value", "written_at"
+    )
+
+
+def report_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the stock-selection report as CSV per portfolio and read it back."""
+    path = fresh_folder(spark, "report_sink")
+    back = sinks.report_sink(stock_selection(spark, tables_dir), path, sinks.STOCK_SELECTION_SCHEMA)
+    return back.select(
+        "portfolio_code", "as_of", "gics_sector_name", "bmk_stock_held", "bmk_stock_not_held",
+        "out_of_bmk_stock", "grand_total",
+    )
+
+
+def audit_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write check copies of the detail and summary sub-tables and read them back."""
+    path = fresh_folder(spark, "audit_sink")
+    back = sinks.audit_sink(report_subtables(spark, tables_dir), path)
+    return back.select("portfolio_key", "report", "as_of", "sub_table", "row_no", "headers", "cells")
+
+
+def summary_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the dashboard tables of the default reporting date."""
+    path = fresh_folder(spark, "dashboard")
+    return sinks.summary_sink(
+        kpi_union(spark, tables_dir),
+        beta_summary(spark, tables_dir),
+        country_comparison(spark, tables_dir),
+        path,
+        geography.DEFAULT_CURRENT,
+    )
+
+
+def history_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply all landed snapshots to a stored copy of the histories, writing only the
+    replaced partitions, export both histories wide, and return the stored result."""
+    root = fresh_folder(spark, "history_refresh")
+    cat = _t(spark, tables_dir, "portfolio_catalog")
+    store = f"{root}/store"
+    parts = ("portfolio_code", "history", "as_of")
+    sinks.write_history(_t(spark, tables_dir, "history_points"), store, parts)
+    incoming = history.refresh_incoming(_t(spark, tables_dir, "report_cells"), cat)
+    sinks.write_history(incoming.withColumn("written_at", F.current_timestamp()), store, parts)
+    result = sinks.read_history(spark, store).select(*history.POINT_COLUMNS)
+    history.export_wide(result, f"{root}/wide")
+    return result

@@ -115,3 +115,34 @@ def clean_headers(report_cells: DataFrame) -> DataFrame:
             else cleaned.when(F.col("report") == report, branch)
         )
     return raw.select("report", "raw_header", cleaned.alias("header"))
+
+
+# Header edits of the factor-attribution exports: deletions, then renames.
+FACTOR_HEADER_DELETIONS = ("Net", "Cumulative", "[", "] ")
+FACTOR_DIMENSION_NAMES = {
+    "industry_factor": "GICS Sector",
+    "style_factor": "Factor",
+    "country_factor": "Country",
+}
+
+
+def rename_headers(scanned: DataFrame) -> DataFrame:
+    """Display names of the factor-attribution export headers.
+
+    ``scanned`` holds one row per parsed winning file with ``path``, ``report``
+    and ``headers``.
+    """
+    rows = scanned.filter(F.col("report").isin(list(FACTOR_DIMENSION_NAMES))).select(
+        "path", "report", F.posexplode("headers").alias("col_no", "raw_header")
+    )
+    dim = None
+    for report, name in FACTOR_DIMENSION_NAMES.items():
+        cond = F.col("report") == report
+        dim = F.when(cond, F.lit(name)) if dim is None else dim.when(cond, F.lit(name))
+    h = delete_substrings(F.col("raw_header"), FACTOR_HEADER_DELETIONS)
+    h = F.replace(h, F.lit("Source of Return"), dim)
+    h = F.replace(h, F.lit("Total Contribution"), F.lit("Active Return Contribution"))
+    h = F.replace(h, F.lit("Average active exposure"), F.lit("Average Active Exposure (Z-Sc)"))
+    return rows.select(
+        "path", "report", F.col("col_no").cast("int").alias("col_no"), "raw_header", h.alias("header")
+    )

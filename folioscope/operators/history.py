@@ -19,9 +19,15 @@ from pyspark.sql import functions as F
 from folioscope.functions.dates import month_ends_between
 from folioscope.functions.percent import pct_decimal, to_double
 from folioscope.operators.holdings import _clean_specific
-from folioscope.operators.summary import SECTOR_POSITIONING, sector_active_exposure, style_snapshot
+from folioscope.operators.summary import (
+    SECTOR_POSITIONING,
+    STYLES,
+    sector_active_exposure,
+    style_snapshot,
+)
 from folioscope.sources.dimensions import checked_broadcast
 from folioscope.sources.landed import latest_export, report_lines
+from folioscope.sources.sinks import CSV_OPTIONS
 
 STYLE = "style"
 SECTOR = "sector"
@@ -191,3 +197,12 @@ def history_patch(
     )
     kept = stored.join(target, ["portfolio_code", "as_of"], "left_anti")
     return kept.select("portfolio_code", "as_of", "series", "value").unionByName(patch)
+
+
+def export_wide(points: DataFrame, path: str) -> None:
+    """Write each history in its export layout: CSV per history and portfolio, one row
+    per date and one column per series, sorted by date."""
+    style = wide_history(points.filter(F.col("history") == STYLE), list(STYLES))
+    style.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("history", "portfolio_code").csv(path)
+    sector = wide_history(points.filter(F.col("history") == SECTOR))
+    sector.write.mode("append").options(**CSV_OPTIONS).partitionBy("history", "portfolio_code").csv(path)
