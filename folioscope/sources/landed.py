@@ -34,8 +34,17 @@ def winning_files(df: DataFrame, keys: Sequence[str] = EXPORT_KEYS) -> DataFrame
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:
-    """Each landed line once; repeated landings of a line are exact copies."""
-    return df.dropDuplicates(list(LINE_KEYS))
+    """Each landed line (``source_file``, ``row_no``) once.
+
+    Written as a keyed aggregate (partial aggregation map-side) rather than
+    ``dropDuplicates(subset)``, whose plan Spark 4.1 cannot combine with
+    ``exceptAll``; repeated landings of a line are exact copies, so any of
+    them represents the line. One aggregate per column lets the optimizer
+    drop the columns a caller never uses, so they are not even read.
+    """
+    others = [c for c in df.columns if c not in LINE_KEYS]
+    keyed = df.groupBy(*LINE_KEYS).agg(*[F.any_value(c).alias(c) for c in others])
+    return keyed.select(*df.columns)
 
 
 def latest_export(df: DataFrame, keys: Sequence[str] = EXPORT_KEYS) -> DataFrame:
