@@ -39,6 +39,11 @@ def plain_number(c: str | Column) -> Column:
     return _col(c).cast(NUMBER_TYPE).cast("double")
 
 
+def number_or_null(c: str | Column) -> Column:
+    """Number text read as is; text that is not a number reads as null."""
+    return _col(c).try_cast("double")
+
+
 def to_double(c: str | Column) -> Column:
     """Final conversion of an exact sum to double."""
     return _col(c).cast("double")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioscope.operators import attribution, audit, geography, history, holdings, summary, timeseries
+from folioscope.plans import reports, run
 from folioscope.sources import dimensions, exports, landing, sinks
 from folioscope.sources.tables import fresh_folder, read_table
 
@@ -381,3 +382,71 @@ def history_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = sinks.read_history(spark, store).select(*history.POINT_COLUMNS)
     history.export_wide(result, f"{root}/wide")
     return result
+
+
+# End-to-end builds ----------------------------------------------------------------------------------
+
+
+def _landed_tables(spark: SparkSession, tables_dir: str) -> reports.LandedTables:
+    return reports.LandedTables(
+        *(
+            _t(spark, tables_dir, n)
+            for n in (
+                "portfolio_catalog",
+                "holding_rows",
+                "factor_rows",
+                "report_cells",
+                "country_nodes",
+                "history_points",
+            )
+        )
+    )
+
+
+def portfolio_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every report of the standard portfolios and update their histories;
+    returns ``(report, portfolio_code, n_rows)`` of the written reports."""
+    root = fresh_folder(spark, "portfolio_reports")
+    t = _landed_tables(spark, tables_dir)
+    counts = reports.write_reports(reports.standard_reports(t), f"{root}/reports")
+    store = f"{root}/history"
+    sinks.write_history(t.history_points, store, ("portfolio_code", "history", "as_of"))
+    standard = t.scoped(t.portfolio_catalog.filter(F.col("kind") == "standard"))
+    reports.update_histories(standard, store)
+    return counts
+
+
+def total_portfolio_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the reduced report set of the total portfolios."""
+    root = fresh_folder(spark, "total_portfolio_reports")
+    return reports.write_reports(reports.total_reports(_landed_tables(spark, tables_dir)), f"{root}/reports")
+
+
+def dashboard_compile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compile the dashboard tables of the default reporting date."""
+    return run.compile_dashboard(
+        _landed_tables(spark, tables_dir),
+        _t(spark, tables_dir, "benchmark_groups"),
+        _t(spark, tables_dir, "country_codes"),
+        _t(spark, tables_dir, "region_order"),
+        fresh_folder(spark, "dashboard_compile"),
+    )
+
+
+def reporting_date_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land, build, update and publish the default reporting date from the drop folder."""
+    return run.reporting_date_run(
+        spark,
+        *(
+            _t(spark, tables_dir, n)
+            for n in (
+                "portfolio_catalog",
+                "export_files",
+                "history_points",
+                "benchmark_groups",
+                "country_codes",
+                "region_order",
+            )
+        ),
+        fresh_folder(spark, "reporting_date_run"),
+    )

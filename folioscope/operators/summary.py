@@ -3,7 +3,9 @@
 Summary sheets are label/value exports: ``cells[0]`` is the label and
 ``cells[1]`` the value. A value is taken from the first line carrying its
 label and is parsed only after it has been picked, because the other lines of
-a sheet hold free text.
+a sheet hold free text. A picked plain number that does not parse (an export
+with the wrong layout) reads as null rather than failing every portfolio's
+dashboard row.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folioscope.functions.cells import cell_under, well_formed
-from folioscope.functions.percent import pct, plain_number
+from folioscope.functions.percent import number_or_null, pct, plain_number
 from folioscope.functions.text import delete_substrings
 from folioscope.sources.dimensions import checked_broadcast
 from folioscope.sources.landed import latest_export, report_lines
@@ -67,7 +69,7 @@ def _summary_values(report_cells: DataFrame) -> DataFrame:
         "portfolio_code",
         "as_of",
         *[
-            (pct(F.col(f"{name}.v")) if is_pct else plain_number(F.col(f"{name}.v"))).alias(name)
+            (pct(F.col(f"{name}.v")) if is_pct else number_or_null(F.col(f"{name}.v"))).alias(name)
             for name, _, is_pct in SUMMARY_METRICS
         ],
     )
@@ -136,7 +138,7 @@ def beta_summary(report_cells: DataFrame, portfolio_catalog: DataFrame) -> DataF
     )
     out = firsts.join(_catalog_names(portfolio_catalog, None), "portfolio_code", "left")
     return out.select(
-        "portfolio_code", "as_of", "portfolio_name", plain_number(F.col("mean.v")).alias("beta")
+        "portfolio_code", "as_of", "portfolio_name", number_or_null(F.col("mean.v")).alias("beta")
     )
 
 
@@ -178,7 +180,9 @@ def asset_exposures(report_cells: DataFrame) -> DataFrame:
     """Per-asset style exposures keyed by asset name from both style exports.
 
     The style-exposure export's headers are cleaned; the active-exposure
-    export keeps its raw headers. The asset ID column is dropped.
+    export keeps its raw headers. The asset ID column is dropped. Exposures
+    are numbers; a cell that is not a number (an export with the wrong
+    layout) reads as null instead of failing the whole build.
     """
     lines = well_formed(latest_export(report_lines(report_cells, [FACS, FACS_ACTIVE])))
     headers = F.when(F.col("report") == FACS, _facs_headers()).otherwise(F.col("headers"))
@@ -191,7 +195,7 @@ def asset_exposures(report_cells: DataFrame) -> DataFrame:
         "row_no",
         "asset_name",
         F.col("header").alias("exposure"),
-        plain_number("cell").alias("value"),
+        number_or_null("cell").alias("value"),
     )
 
 

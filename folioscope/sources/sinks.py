@@ -128,17 +128,22 @@ def summary_sink(
         "append"
     ).parquet(f"{path}/runs")
 
-    def counted(p: str, name: str) -> DataFrame:
+    def counted(p: str, name: str, schema: StructType) -> DataFrame:
         return (
-            spark.read.options(**CSV_OPTIONS).csv(p).agg(F.count("*").alias("n_rows"))
+            spark.read.options(**CSV_OPTIONS).schema(schema).csv(p).agg(F.count("*").alias("n_rows"))
             .select(F.lit(name).alias("name"), "n_rows")
         )
 
+    country_schema = StructType(
+        [f for f in comparison.schema.fields] + [StructField("name", StringType())]
+    )
     country = (
-        spark.read.options(**CSV_OPTIONS).csv(f"{base}/country")
+        spark.read.options(**CSV_OPTIONS).schema(country_schema).csv(f"{base}/country")
         .groupBy("name").agg(F.count("*").alias("n_rows"))
     )
-    out = counted(f"{base}/fill_in", "fill_in").unionByName(counted(f"{base}/beta", "beta"))
+    out = counted(f"{base}/fill_in", "fill_in", kpis.schema).unionByName(
+        counted(f"{base}/beta", "beta", beta.schema)
+    )
     out = out.unionByName(country)
     return out.select("name", day.alias("as_of"), F.col("n_rows").cast("long"))
 
