@@ -178,24 +178,24 @@ def history_patch(
     weights summed from its stock-specific export. Nothing is written.
 
     Without arguments the first portfolio and date of the stock-specific
-    export (by code, then date) is patched; the choice stays a one-row join.
+    export (by code, then date) is patched. That target is looked up once as a
+    single-row aggregate (partial minimum per task) and then applied as literal
+    filters, so both scans below prune row groups instead of joining.
     """
     specific = report_lines(holding_rows, "specific")
     if portfolio_code is None or as_of is None:
-        target = specific.agg(F.min(F.struct("portfolio_code", "as_of")).alias("t")).select("t.*")
-    else:
-        target = specific.sparkSession.range(1).select(
-            F.lit(portfolio_code).alias("portfolio_code"), _date(as_of).alias("as_of")
-        )
-    target = F.broadcast(target)
-    rows = _clean_specific(specific.join(target, ["portfolio_code", "as_of"], "left_semi"))
+        first = specific.agg(F.min(F.struct("portfolio_code", "as_of")).alias("t")).first()
+        if first is None or first["t"] is None:
+            portfolio_code, as_of = None, None
+        else:
+            portfolio_code, as_of = first["t"]["portfolio_code"], first["t"]["as_of"]
+    is_code = F.col("portfolio_code") == F.lit(portfolio_code)
+    is_day = F.col("as_of") == _date(as_of).cast("date")
+    rows = _clean_specific(specific.filter(is_code & is_day))
     patch = rows.groupBy("portfolio_code", "as_of", F.col("gics_sector_name").alias("series")).agg(
         to_double(F.coalesce(F.sum(pct_decimal("avg_active_weight")), F.lit(0))).alias("value")
     )
-    stored = _stored(history_points, SECTOR).join(
-        target.select("portfolio_code"), "portfolio_code", "left_semi"
-    )
-    kept = stored.join(target, ["portfolio_code", "as_of"], "left_anti")
+    kept = _stored(history_points, SECTOR).filter(is_code & ~is_day)
     return kept.select("portfolio_code", "as_of", "series", "value").unionByName(patch)
 
 
