@@ -222,20 +222,28 @@ def missing_reports(
 # CSV parsing -------------------------------------------------------------------
 
 
+def _raw_fields(line: Column) -> Column:
+    """Split one CSV line at commas outside double quotes; fields keep their quotes."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_PATTERN), 1)
+
+
+def _unquote(f: Column) -> Column:
+    """Remove surrounding double quotes and turn doubled quotes into one."""
+    return F.when(
+        (F.length(f) >= 2) & f.startswith('"') & f.endswith('"'),
+        F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
+    ).otherwise(f)
+
+
 def _fields(line: Column) -> Column:
-    """Split one CSV line at commas outside double quotes and unquote the fields."""
-    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_PATTERN), 1)
-    return F.transform(
-        raw,
-        lambda f: F.when(
-            (F.length(f) >= 2) & f.startswith('"') & f.endswith('"'),
-            F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(f),
-    )
+    """The unquoted fields of one CSV line."""
+    return F.transform(_raw_fields(line), _unquote)
 
 
-def _nullify(fields: Column) -> Column:
-    return F.transform(fields, lambda f: F.when(~f.isin(*MISSING_TOKENS), f))
+def _cell(raw: Column) -> Column:
+    """One data cell: unquoted, with empty fields and ``N/A`` as null."""
+    value = _unquote(raw)
+    return F.when(~value.isin(*MISSING_TOKENS), value)
 
 
 def _let(value: Column, body) -> Column:
@@ -269,7 +277,7 @@ def parse_export(content: Column, skiprows: Column) -> Column:
         )
         parsed = F.transform(
             F.filter(numbered, lambda x: x["line"] != ""),
-            lambda x: F.struct(x["line_no"].alias("line_no"), x["line"].alias("line"), _fields(x["line"]).alias("f")),
+            lambda x: F.struct(x["line_no"].alias("line_no"), x["line"].alias("line"), _raw_fields(x["line"]).alias("f")),
         )
 
         def with_parsed(lines: Column) -> Column:
@@ -278,9 +286,7 @@ def parse_export(content: Column, skiprows: Column) -> Column:
                 kept = F.filter(lines, lambda x: F.size(x["f"]) <= width)
                 padded = F.transform(
                     kept,
-                    lambda x: _nullify(
-                        F.transform(F.array_repeat(F.lit(0), width), lambda _, i: F.get(x["f"], i))
-                    ),
+                    lambda x: F.transform(F.array_repeat(F.lit(0), width), lambda _, i: _cell(F.get(x["f"], i))),
                 )
                 long_lines = F.transform(
                     F.filter(lines, lambda x: F.size(x["f"]) > width),
@@ -298,13 +304,18 @@ def parse_export(content: Column, skiprows: Column) -> Column:
 def _winning_contents(
     portfolio_catalog: DataFrame, export_files: DataFrame, dates: DataFrame, root: str, start, end
 ) -> DataFrame:
+    """File contents of every winning export, with its catalog layout.
+
+    The winners are one row per expected export (bounded by catalog reports
+    times report dates), so they are broadcast behind a size check and the
+    contents are joined where they are scanned: the export text, by far the
+    largest input, is never shuffled, and parsing runs in the scan tasks.
+    """
     expected = expected_exports(portfolio_catalog, dates, root, start, end)
     w = winners(expected, export_files.select("path"))
     meta = expected.select("portfolio_key", "report", "as_of", "skiprows", "sub_tables")
-    return (
-        w.join(meta, ["portfolio_key", "report", "as_of"])
-        .join(export_files.select("path", "content"), "path")
-    )
+    picked = checked_broadcast(w.join(meta, ["portfolio_key", "report", "as_of"]))
+    return export_files.select("path", "content").join(picked, "path")
 
 
 def scanned_lines(files: DataFrame, skiprows: Column | None = None) -> DataFrame:
