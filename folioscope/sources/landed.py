@@ -48,9 +48,15 @@ def distinct_lines(df: DataFrame) -> DataFrame:
 
 
 def latest_export(df: DataFrame, keys: Sequence[str] = EXPORT_KEYS) -> DataFrame:
-    """Lines of the winning file of every export key, each line once."""
+    """Lines of the winning file of every export key, each line once.
+
+    Lines of losing files are dropped by the semi-join before the
+    de-duplication, so only winning lines are shuffled and sorted; the small
+    winners table is broadcast by adaptive execution when its runtime size
+    allows, otherwise both sides are shuffled on the file.
+    """
     k = export_keys(df, keys)
-    return distinct_lines(df).join(winning_files(df, k), [*k, "source_file"], "left_semi")
+    return distinct_lines(df.join(winning_files(df, k), [*k, "source_file"], "left_semi"))
 
 
 def report_lines(df: DataFrame, report: str | Sequence[str]) -> DataFrame:

@@ -216,3 +216,25 @@ def test_landing_rerun_and_resume(spark):
     land_exports(spark, cat, changed, folder, rerun=["2024-03-31"])
     after = sorted((r.as_of, r.row_no, tuple(r.cells)) for r in read_lines(spark, folder).collect())
     assert after == [(dt.date(2024, 3, 31), 0, ("9", "9")), (dt.date(2024, 4, 30), 0, ("7", "8"))]
+    # The rerun date's over-long line is gone with the rest of that date.
+    assert read_quarantine(spark, folder).count() == 0
+
+
+def test_landing_rerun_replaces_missing_list(spark):
+    reports = [
+        ("rep", "Rep", "RISK", None, None, None, None, [_sub(0)]),
+        ("other", "Other", "RISK", None, None, None, None, [_sub(0)]),
+    ]
+    cat = _catalog(spark, reports)
+    base = "/drop/exports/20240331/20240331_PX01 RISK"
+    files = _files(spark, [(f"{base}/20240331_PX01_Rep#1.csv", "A\r\n1\r\n")])
+    folder = LandingFolder(fresh_folder(spark, "test-landing"))
+    land_exports(spark, cat, files, folder)
+    assert [r.report for r in read_missing(spark, folder).collect()] == ["other"]
+    both = _files(
+        spark,
+        [(f"{base}/20240331_PX01_Rep#1.csv", "A\r\n1\r\n"), (f"{base}/20240331_PX01_Other#1.csv", "B\r\n2\r\n")],
+    )
+    land_exports(spark, cat, both, folder, rerun=["2024-03-31"])
+    assert read_missing(spark, folder).count() == 0
+    assert sorted(r.report for r in read_lines(spark, folder).collect()) == ["other", "rep"]
