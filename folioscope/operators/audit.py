@@ -132,8 +132,12 @@ def rename_headers(scanned: DataFrame) -> DataFrame:
     ``scanned`` holds one row per parsed winning file with ``path``, ``report``
     and ``headers``.
     """
-    rows = scanned.filter(F.col("report").isin(list(FACTOR_DIMENSION_NAMES))).select(
-        "path", "report", F.posexplode("headers").alias("col_no", "raw_header")
+    # Outer explode, then drop the empty results: the filter Spark infers from a
+    # plain generator would be pushed below the parse of ``scanned`` and repeat it.
+    rows = (
+        scanned.filter(F.col("report").isin(list(FACTOR_DIMENSION_NAMES)))
+        .select("path", "report", F.posexplode_outer("headers").alias("col_no", "raw_header"))
+        .filter(F.col("col_no").isNotNull())
     )
     dim = None
     for report, name in FACTOR_DIMENSION_NAMES.items():

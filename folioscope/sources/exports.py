@@ -319,12 +319,23 @@ def _winning_contents(
 
 
 def scanned_lines(files: DataFrame, skiprows: Column | None = None) -> DataFrame:
-    """One row per kept data line of each file: ``row_no`` from 0, headers, cells."""
+    """One row per kept data line of each file: ``row_no`` from 0, headers, cells.
+
+    A file without content or header line parses to null and yields no lines.
+    The lines are exploded with an outer generator and the empty results
+    filtered afterwards: a filter on the parse result (or the one Spark infers
+    from a plain generator) would be pushed below the parse and evaluate it twice.
+    """
     skip = F.col("skiprows") if skiprows is None else skiprows
-    parsed = files.withColumn("p", parse_export(F.col("content"), skip)).filter(F.col("p").isNotNull())
-    return parsed.select(
-        "*", F.col("p.headers").alias("headers"), F.posexplode("p.lines").alias("row_no", "cells")
-    ).drop("p", "content").withColumn("row_no", F.col("row_no").cast("long"))
+    parsed = files.withColumn("p", parse_export(F.col("content"), skip))
+    return (
+        parsed.select(
+            "*", F.col("p.headers").alias("headers"), F.posexplode_outer("p.lines").alias("row_no", "cells")
+        )
+        .filter(F.col("row_no").isNotNull())
+        .drop("p", "content")
+        .withColumn("row_no", F.col("row_no").cast("long"))
+    )
 
 
 def report_scan(
@@ -359,7 +370,7 @@ def report_subtables(
     files = _winning_contents(portfolio_catalog, export_files, dates, root, start, end)
     subs = files.select("*", F.explode("sub_tables").alias("s")).withColumn(
         "p", parse_export(F.col("content"), F.coalesce(F.col("s.skiprows"), F.lit(0)))
-    ).filter(F.col("p").isNotNull())
+    )
     n_rows, n_cols = F.size("p.lines"), F.size("p.headers")
     rs, re_ = _bound(F.col("s.start_row"), n_rows, F.lit(0)), _bound(F.col("s.end_row"), n_rows, n_rows)
     cs, ce = _bound(F.col("s.start_col"), n_cols, F.lit(0)), _bound(F.col("s.end_col"), n_cols, n_cols)
@@ -390,9 +401,8 @@ def scanned_headers(
     start=CATALOG_START,
     end=CATALOG_END,
 ) -> DataFrame:
-    """Header fields of every winning file: ``path``, ``report``, ``headers``."""
+    """Header fields of every winning file: ``path``, ``report``, ``headers``
+    (null for a file without content or header line)."""
     files = _winning_contents(portfolio_catalog, export_files, dates, root, start, end)
     parsed = files.withColumn("p", parse_export(F.col("content"), F.col("skiprows")))
-    return parsed.filter(F.col("p").isNotNull()).select(
-        "path", "report", F.col("p.headers").alias("headers")
-    )
+    return parsed.select("path", "report", F.col("p.headers").alias("headers"))

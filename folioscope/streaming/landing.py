@@ -55,16 +55,16 @@ def start_export_stream(
     )
     files = matched_files(expected, arriving).withColumn(
         "p", parse_export(F.col("content"), F.col("skiprows"))
-    ).filter(F.col("p").isNotNull())
+    )
     lines = files.select(
         "portfolio_key",
         "portfolio_code",
         "report",
         F.col("path").alias("source_file"),
-        F.posexplode("p.lines").alias("row_no", "cells"),
+        F.posexplode_outer("p.lines").alias("row_no", "cells"),
         F.col("p.headers").alias("headers"),
         "as_of",
-    ).withColumn("row_no", F.col("row_no").cast("long"))
+    ).filter(F.col("row_no").isNotNull()).withColumn("row_no", F.col("row_no").cast("long"))
     writer = (
         lines.select(*[f.name for f in LINES_SCHEMA.fields])
         .writeStream.format("parquet")
