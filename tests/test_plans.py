@@ -46,3 +46,11 @@ def test_report_filter_reaches_the_scan(spark, sf001):
 def test_only_needed_columns_are_read(spark, sf001):
     text = plan_text(jobs.stock_selection(spark, sf001))
     assert "avg_portfolio_weight" not in text and "cum_world" not in text
+
+
+@pytest.mark.parametrize("name", ["report_scan", "report_subtables", "rename_headers"])
+def test_each_export_is_parsed_once(spark, sf001, name):
+    # The parse starts by removing a leading byte-order mark from the content;
+    # a second copy in the plan would mean the whole parse runs twice.
+    plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(content") == 1
