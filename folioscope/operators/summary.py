@@ -146,6 +146,20 @@ def _facs_headers() -> Column:
     return F.transform(F.col("headers"), lambda h: delete_substrings(h, FACS_PATTERNS))
 
 
+def _with_display_headers(lines: DataFrame, raw: DataFrame) -> DataFrame:
+    """Attach ``ch``: the style-exposure export's cleaned header names, the raw
+    names for the active-exposure export.
+
+    Every line of a file shares its header array, so the names are computed
+    once per distinct (report, headers) layout of the raw lines ``raw`` (a
+    scan of two columns, reduced map-side) and joined back through a
+    size-checked broadcast, instead of being rebuilt for every line.
+    """
+    names = F.when(F.col("report") == FACS, _facs_headers()).otherwise(F.col("headers"))
+    layouts = raw.select("report", "headers").distinct().select("report", "headers", names.alias("ch"))
+    return lines.join(checked_broadcast(layouts), ["report", "headers"])
+
+
 def _columns(lines: DataFrame, headers: Column) -> DataFrame:
     """One row per line and header position: ``col_no``, ``header``, ``cell``."""
     cols = F.transform(
@@ -162,9 +176,8 @@ def _columns(lines: DataFrame, headers: Column) -> DataFrame:
 
 def style_snapshot(report_cells: DataFrame) -> DataFrame:
     """The portfolio's own style exposure line (null asset name) of each style export."""
-    lines = well_formed(latest_export(report_lines(report_cells, FACS))).withColumn(
-        "ch", _facs_headers()
-    )
+    raw = report_lines(report_cells, FACS)
+    lines = _with_display_headers(well_formed(latest_export(raw)), raw)
     own = lines.filter(cell_under(ASSET_NAME, "ch").isNull())
     cols = _columns(own, F.col("ch")).filter(F.col("header").isin(list(STYLES)))
     return cols.select(
@@ -184,9 +197,9 @@ def asset_exposures(report_cells: DataFrame) -> DataFrame:
     are numbers; a cell that is not a number (an export with the wrong
     layout) reads as null instead of failing the whole build.
     """
-    lines = well_formed(latest_export(report_lines(report_cells, [FACS, FACS_ACTIVE])))
-    headers = F.when(F.col("report") == FACS, _facs_headers()).otherwise(F.col("headers"))
-    lines = lines.withColumn("ch", headers).withColumn("asset_name", cell_under(ASSET_NAME, "ch"))
+    raw = report_lines(report_cells, [FACS, FACS_ACTIVE])
+    lines = _with_display_headers(well_formed(latest_export(raw)), raw)
+    lines = lines.withColumn("asset_name", cell_under(ASSET_NAME, "ch"))
     cols = _columns(lines, F.col("ch")).filter(~F.col("header").isin(ASSET_ID, ASSET_NAME))
     return cols.select(
         "portfolio_code",
