@@ -44,12 +44,15 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = ("assign", "access", "hex")
     found = secrets.find_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "spans")
 
+    def of_kind(kind):
+        return F.filter("spans", lambda s: s.kind == kind)
+
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
     return found.select(
         "doc_id",
-        *[F.size(F.filter("spans", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in base],
+        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base],
         F.sha2(listed(F.filter("spans", lambda s: s.kind.isin(*base))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )

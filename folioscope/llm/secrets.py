@@ -105,15 +105,17 @@ def trigram_postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
 def candidates(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Documents that may match rules with sure trigrams: ``doc_id`` and the ``kinds`` to search for."""
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
+    names = ("kind", "clauses", "clause", "alternative", "size", "trigram")
     needs = [
-        (kind, len(clauses), c, a, len(alternative), trigram)
+        dict(zip(names, (kind, len(clauses), c, a, len(alternative), trigram)))
         for kind, clauses in queries.items()
         for c, clause in enumerate(clauses)
         for a, alternative in enumerate(clause)
         for trigram in sorted(alternative)
     ]
-    wanted = docs.sparkSession.createDataFrame(needs, "kind string, clauses int, clause int, alternative int, size int, trigram string")
-    postings = trigram_postings(docs, sorted({need[-1] for need in needs}))
+    rows = F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in need.items()]) for need in needs])
+    wanted = docs.sparkSession.range(1).select(F.inline(rows))
+    postings = trigram_postings(docs, sorted({need["trigram"] for need in needs}))
     met = postings.join(F.broadcast(wanted), "trigram")  # a few rows per rule
     met = met.groupBy("doc_id", "kind", "clauses", "clause", "alternative", "size").count().filter("count = size")
     met = met.groupBy("doc_id", "kind", "clauses").agg(F.countDistinct("clause").alias("met")).filter("met = clauses")
