@@ -12,10 +12,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and read it back.
 
     Cuts lineage with a table that survives the loss of an executor, and makes
-    sure that an expensive step runs once.
+    sure that an expensive step runs once. Spark deletes the step's shuffle files when
+    the driver's garbage is collected, so that is asked for at once: a long job then
+    needs disk for one step at a time.
     """
     path = fresh_folder(df.sparkSession, name)
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
