@@ -12,7 +12,7 @@ from functools import lru_cache
 from struct import pack
 
 #: Words that a worker remembers before it starts afresh (about 200 bytes each).
-REMEMBERED = 800_000
+REMEMBERED = 1_500_000
 #: A piece runs up to a space or line end that follows a visible character, so that runs of white space stay whole.
 _SPACED = re.compile(r"(?s).[^ \n]*(?:(?<=[\s\x85])[ \n][^ \n]*)*")
 
