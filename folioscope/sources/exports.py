@@ -26,9 +26,8 @@ CATALOG_END = "2025-06-30"
 DETAIL = "detail"
 # Field tokens read as missing.
 MISSING_TOKENS = ("", "N/A")
-# One CSV field followed by its comma: a double-quoted field (quotes doubled
-# inside) or any run of characters without a comma.
-FIELD_PATTERN = r'("(?:[^"]|"")*"|[^,]*),'
+# Stands for a comma inside double quotes while a line is split; not a character of any text.
+QUOTED_COMMA = "\uffff"
 
 
 def _date(d: str | dt.date) -> Column:
@@ -96,10 +95,15 @@ def report_catalog(
     )
 
 
+def date_folder(root: str = DEFAULT_ROOT) -> Column:
+    """The ``yyyyMMdd`` folder directly under the drop root that holds ``path``, else empty text."""
+    pattern = "^" + root.rstrip("/").replace(".", r"\.") + r"/([0-9]{8})/"
+    return F.regexp_extract("path", pattern, 1)
+
+
 def folder_dates(export_files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     """Report dates: the ``yyyyMMdd`` folders directly under the drop root."""
-    pattern = "^" + root.rstrip("/").replace(".", r"\.") + r"/([0-9]{8})/"
-    d = F.regexp_extract("path", pattern, 1)
+    d = date_folder(root)
     return (
         export_files.select(d.alias("d"))
         .filter(F.col("d") != "")
@@ -111,7 +115,7 @@ def folder_dates(export_files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame
 
 def expected_exports(
     portfolio_catalog: DataFrame,
-    dates: DataFrame,
+    dates: DataFrame | list[dt.date],
     root: str = DEFAULT_ROOT,
     start: str | dt.date = CATALOG_START,
     end: str | dt.date = CATALOG_END,
@@ -119,14 +123,17 @@ def expected_exports(
     """Every catalog report at every report date in ``dates``, with folder, prefix
     and preamble length.
 
-    Report dates are month-ends: each catalog row expands over the month-end
-    calendar of the range (a generator, no join), and the dates that have a
-    folder are kept by a semi-join.
+    A list of dates is taken as it is. Of a table, the month-ends of the range
+    count: each catalog row expands over that calendar (a generator, no join), and
+    the dates that have a folder are kept by a semi-join.
     """
-    reports = catalog_reports(portfolio_catalog).withColumn(
-        "as_of", F.explode(month_ends_between(_date(start), _date(end)))
-    )
-    named = _with_naming(reports.join(checked_broadcast(dates), "as_of", "left_semi"))
+    reports = catalog_reports(portfolio_catalog)
+    if isinstance(dates, list):
+        reports = reports.withColumn("as_of", F.explode(F.array(*map(F.lit, dates))))
+    else:
+        reports = reports.withColumn("as_of", F.explode(month_ends_between(_date(start), _date(end))))
+        reports = reports.join(checked_broadcast(dates), "as_of", "left_semi")
+    named = _with_naming(reports)
     detail = F.filter("sub_tables", lambda s: s["name"] == DETAIL)
     skip = F.coalesce(F.get(detail, 0)["skiprows"], F.lit(0))
     expected_dir = F.concat(
@@ -223,8 +230,16 @@ def missing_reports(
 
 
 def _raw_fields(line: Column) -> Column:
-    """Split one CSV line at commas outside double quotes; fields keep their quotes."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_PATTERN), 1)
+    """Split one CSV line at commas outside double quotes; fields keep their quotes.
+
+    Every second piece between double quotes lies inside a quoted field.
+    """
+    masked = F.transform(
+        F.split(line, '"'),
+        lambda piece, i: F.when(i % 2 == 1, F.replace(piece, F.lit(","), F.lit(QUOTED_COMMA))).otherwise(piece),
+    )
+    fields = F.split(F.array_join(masked, '"'), ",")
+    return F.transform(fields, lambda f: F.replace(f, F.lit(QUOTED_COMMA), F.lit(",")))
 
 
 def _unquote(f: Column) -> Column:

@@ -10,22 +10,24 @@ one replaces its lines, whatever the arrival order.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from folioscope.operators.history import month_end_frame
 from folioscope.sources.exports import (
-    CATALOG_END,
-    CATALOG_START,
     DEFAULT_ROOT,
+    date_folder,
     expected_exports,
     matched_files,
     parse_export,
 )
 from folioscope.sources.landing import LINE_COLUMNS, LINES_SCHEMA
 
+ANY_DATE = dt.date(1900, 1, 1)
+
 
 def _paths(work_dir: str) -> tuple[str, str]:
     return f"{work_dir}/lines", f"{work_dir}/checkpoint"
@@ -38,29 +40,36 @@ def start_export_stream(
     schema: StructType,
     work_dir: str,
     root: str = DEFAULT_ROOT,
-    start=CATALOG_START,
-    end=CATALOG_END,
     available_now: bool = True,
     max_files_per_trigger: int = 256,
 ) -> StreamingQuery:
     """Start landing the export files that arrive in ``source_dir``."""
     lines_dir, checkpoint = _paths(work_dir)
-    expected = expected_exports(
-        portfolio_catalog, month_end_frame(spark, start, end), root, start, end
-    ).select("portfolio_key", "portfolio_code", "report", "as_of", "file_prefix", "expected_dir", "skiprows")
+    # Folders and names start with their report date. Both sides put one fixed date
+    # there, so that the catalog matches files of any date.
+    expected = expected_exports(portfolio_catalog, [ANY_DATE], root).select(
+        "portfolio_key", "portfolio_code", "report", "file_prefix", "expected_dir", "skiprows"
+    )
     arriving = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(source_dir)
     )
-    files = matched_files(expected, arriving).withColumn(
+    day = date_folder(root)
+    arriving = arriving.filter(day != "").select(
+        F.col("path").alias("source_file"),
+        F.try_to_date(day, "yyyyMMdd").alias("as_of"),
+        F.replace("path", F.concat(F.lit("/"), day), F.lit(f"/{ANY_DATE:%Y%m%d}")).alias("path"),
+        "content",
+    )
+    files = matched_files(expected, arriving.filter("as_of IS NOT NULL")).withColumn(
         "p", parse_export(F.col("content"), F.col("skiprows"))
     )
     lines = files.select(
         "portfolio_key",
         "portfolio_code",
         "report",
-        F.col("path").alias("source_file"),
+        "source_file",
         F.posexplode_outer("p.lines").alias("row_no", "cells"),
         F.col("p.headers").alias("headers"),
         "as_of",

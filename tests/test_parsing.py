@@ -238,3 +238,30 @@ def test_landing_rerun_replaces_missing_list(spark):
     land_exports(spark, cat, both, folder, rerun=["2024-03-31"])
     assert read_missing(spark, folder).count() == 0
     assert sorted(r.report for r in read_lines(spark, folder).collect()) == ["other", "rep"]
+
+
+def test_landing_takes_any_date_and_late_files(spark):
+    cat = _catalog(spark, [("rep", "Rep", "RISK", None, None, None, None, [_sub(0)])])
+
+    def path(day, tag):
+        return f"/drop/exports/{day}/{day}_PX01 RISK/{day}_PX01_Rep#{tag}.csv"
+
+    rows = [(path("20250731", 1), "A\r\n1\r\n"), (path("20310115", 1), "A\r\n2\r\n")]
+    folder = LandingFolder(fresh_folder(spark, "test-landing"))
+    land_exports(spark, cat, _files(spark, rows), folder)
+    landed = {r.as_of: r.cells for r in read_lines(spark, folder).collect()}
+    assert landed == {dt.date(2025, 7, 31): ["1"], dt.date(2031, 1, 15): ["2"]}
+    # A restated export that arrives later opens its date again, and only that date.
+    rows.append((path("20250731", 2), "A\r\n5\r\n"))
+    assert [r.as_of for r in land_exports(spark, cat, _files(spark, rows), folder).collect()] == [dt.date(2025, 7, 31)]
+    landed = {r.as_of: r.cells for r in read_lines(spark, folder).collect()}
+    assert landed == {dt.date(2025, 7, 31): ["5"], dt.date(2031, 1, 15): ["2"]}
+
+
+def test_quoted_fields_of_any_length_and_place(spark):
+    long = "a,b" * 40_000
+    lines = ['A,B', 'x "p,q" y,1', f'"{long}",2', '"say ""hi, you""",3', '",",""', "4,"]
+    row = spark.createDataFrame([("\r\n".join(lines),)], "content string")
+    parsed = row.select(exports.parse_export(F.col("content"), F.lit(0)).alias("p")).first().p
+    assert parsed.long_lines == []
+    assert parsed.lines == [['x "p,q" y', "1"], [long, "2"], ['say "hi, you"', "3"], [",", None], ["4", None]]
