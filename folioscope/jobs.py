@@ -218,27 +218,47 @@ def region_display_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def country_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geography.country_comparison(
         *_geo(spark, tables_dir), _t(spark, tables_dir, "region_order")
     )
 
 
+def country_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one comparison table per benchmark, the members left out for want of an
+    export, and the reporting date; returns the written rows."""
+    root = fresh_folder(spark, "country_comparison")
+    catalog, groups, nodes, _ = _geo(spark, tables_dir)
+    missing = geography.missing_members(catalog, groups, nodes)
+    missing.write.options(**sinks.CSV_OPTIONS).csv(f"{root}/missing")
+    comparison = _comparison(spark, tables_dir)
+    written = sinks.country_tables(comparison, f"{root}/country")
+    sinks.record_run(spark, root, geography.DEFAULT_CURRENT)
+    return written.select(*comparison.columns)
+
+
 # Histories ------------------------------------------------------------------------------
 
 
 def style_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.style_history_upsert(
-        _t(spark, tables_dir, "report_cells"), _t(spark, tables_dir, "history_points")
-    )
+    """Store each landed style snapshot in place of its date; returns the full history."""
+    stored = history.stored_points(_t(spark, tables_dir, "history_points"), history.STYLE)
+    incoming = history.incoming_style(_t(spark, tables_dir, "report_cells"))
+    result = history.store_upsert(stored, incoming, fresh_folder(spark, "style_history"))
+    return result.select("portfolio_code", "as_of", "series", "value")
 
 
 def sector_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.sector_history_upsert(
-        _t(spark, tables_dir, "report_cells"),
-        _t(spark, tables_dir, "history_points"),
-        _t(spark, tables_dir, "portfolio_catalog"),
+    """Store each landed sector snapshot in place of its date and export the history
+    wide; returns the full history."""
+    root = fresh_folder(spark, "sector_history")
+    stored = history.stored_points(_t(spark, tables_dir, "history_points"), history.SECTOR)
+    incoming = history.incoming_sector(
+        _t(spark, tables_dir, "report_cells"), _t(spark, tables_dir, "portfolio_catalog")
     )
+    result = history.store_upsert(stored, incoming, f"{root}/replaced")
+    history.export_wide(result, f"{root}/wide")
+    return result.select("portfolio_code", "as_of", "series", "value")
 
 
 def snapshot_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,13 +266,18 @@ def snapshot_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sector_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.sector_history_backfill(
-        _t(spark, tables_dir, "report_cells"), _t(spark, tables_dir, "portfolio_catalog")
-    )
+    """Store the rebuilt sector histories and the month-ends without an export;
+    returns the stored histories."""
+    root = fresh_folder(spark, "sector_backfill")
+    tables = _t(spark, tables_dir, "report_cells"), _t(spark, tables_dir, "portfolio_catalog")
+    history.backfill_gaps(*tables).write.parquet(f"{root}/missing")
+    return history.store_rebuilt(history.sector_history_backfill(*tables), history.SECTOR, f"{root}/store")
 
 
 def style_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.style_history_backfill(_t(spark, tables_dir, "report_cells"))
+    """Store the rebuilt style histories and return them."""
+    points = history.style_history_backfill(_t(spark, tables_dir, "report_cells"))
+    return history.store_rebuilt(points, history.STYLE, fresh_folder(spark, "style_backfill"))
 
 
 def history_patch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,23 +388,20 @@ def summary_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.summary_sink(
         kpi_union(spark, tables_dir),
         beta_summary(spark, tables_dir),
-        country_comparison(spark, tables_dir),
+        _comparison(spark, tables_dir),
         path,
         geography.DEFAULT_CURRENT,
     )
 
 
 def history_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all landed snapshots to a stored copy of the histories, writing only the
-    replaced partitions, export both histories wide, and return the stored result."""
+    """Apply all landed snapshots to the stored histories, writing only the replaced
+    partitions, export both histories wide, and return the result."""
     root = fresh_folder(spark, "history_refresh")
-    cat = _t(spark, tables_dir, "portfolio_catalog")
-    store = f"{root}/store"
-    parts = ("portfolio_code", "history", "as_of")
-    sinks.write_history(_t(spark, tables_dir, "history_points"), store, parts)
-    incoming = history.refresh_incoming(_t(spark, tables_dir, "report_cells"), cat)
-    sinks.write_history(incoming.withColumn("written_at", F.current_timestamp()), store, parts)
-    result = sinks.read_history(spark, store).select(*history.POINT_COLUMNS)
+    incoming = history.refresh_incoming(
+        _t(spark, tables_dir, "report_cells"), _t(spark, tables_dir, "portfolio_catalog")
+    )
+    result = history.store_upsert(_t(spark, tables_dir, "history_points"), incoming, f"{root}/replaced")
     history.export_wide(result, f"{root}/wide")
     return result
 
@@ -409,17 +431,18 @@ def portfolio_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_folder(spark, "portfolio_reports")
     t = _landed_tables(spark, tables_dir)
     counts = reports.write_reports(reports.standard_reports(t), f"{root}/reports")
-    store = f"{root}/history"
-    sinks.write_history(t.history_points, store, ("portfolio_code", "history", "as_of"))
     standard = t.scoped(t.portfolio_catalog.filter(F.col("kind") == "standard"))
-    reports.update_histories(standard, store)
+    reports.update_histories(standard, f"{root}/history")
     return counts
 
 
 def total_portfolio_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the reduced report set of the total portfolios."""
+    """Write the reduced report set of the total portfolios and update their histories."""
     root = fresh_folder(spark, "total_portfolio_reports")
-    return reports.write_reports(reports.total_reports(_landed_tables(spark, tables_dir)), f"{root}/reports")
+    t = _landed_tables(spark, tables_dir)
+    counts = reports.write_reports(reports.total_reports(t), f"{root}/reports")
+    reports.update_histories(t.scoped(t.portfolio_catalog.filter(F.col("kind") == "total")), f"{root}/history")
+    return counts
 
 
 def dashboard_compile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folioscope.functions.percent import pct_decimal, to_double
-from folioscope.sources.dimensions import checked_broadcast, country_dimension
+from folioscope.sources.dimensions import country_dimension
 from folioscope.sources.landed import latest_export
 
 # Region paths of the hierarchy: '/' or '/' followed by ASCII letters and spaces.
@@ -68,7 +68,7 @@ def hierarchy_regions(country_nodes: DataFrame) -> DataFrame:
 
 
 def _lookup_exact(country_nodes: DataFrame, country_codes: DataFrame) -> DataFrame:
-    codes = checked_broadcast(
+    codes = (
         country_dimension(country_codes).select(
             F.col("alpha3").alias("asset_id"), F.col("country")
         )
@@ -120,7 +120,7 @@ def country_exposure(country_nodes: DataFrame, country_codes: DataFrame) -> Data
 
 def benchmark_assignment(portfolio_catalog: DataFrame, benchmark_groups: DataFrame) -> DataFrame:
     """Each portfolio's first benchmark group by precedence; unlisted portfolios drop out."""
-    groups = checked_broadcast(benchmark_groups.select("benchmark", "ord"))
+    groups = benchmark_groups.select("benchmark", "ord")
     listed = portfolio_catalog.select(
         "portfolio_key", "portfolio_code", F.explode("member_of").alias("benchmark")
     ).join(groups, "benchmark")
@@ -309,7 +309,7 @@ def display_order(rows: DataFrame, region_order: DataFrame) -> DataFrame:
     The window runs over the distinct display keys, which are bounded by the
     region and country lists, never over the member rows.
     """
-    order = checked_broadcast(region_order.select("region", F.col("ord").alias("region_ord")))
+    order = region_order.select("region", F.col("ord").alias("region_ord"))
     keys = rows.select("benchmark", "region", "country", "is_total").distinct().join(order, "region")
     w = Window.partitionBy("benchmark").orderBy(
         "region_ord", "region", F.col("is_total").desc(), "country"
@@ -352,7 +352,7 @@ def country_comparison(
 ) -> DataFrame:
     """Per benchmark group: members' country weights at the current date, their
     change since the prior date, region subtotals, and the display order."""
-    order = checked_broadcast(region_order.select("region"))
+    order = region_order.select("region")
     ch = _change_exact(
         portfolio_catalog, benchmark_groups, country_nodes, country_codes, current, prior
     ).join(order, "region", "left_semi")

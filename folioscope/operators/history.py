@@ -25,9 +25,8 @@ from folioscope.operators.summary import (
     sector_active_exposure,
     style_snapshot,
 )
-from folioscope.sources.dimensions import checked_broadcast
 from folioscope.sources.landed import latest_export, report_lines
-from folioscope.sources.sinks import CSV_OPTIONS
+from folioscope.sources.sinks import CSV_OPTIONS, read_history, write_history
 
 STYLE = "style"
 SECTOR = "sector"
@@ -54,9 +53,7 @@ def incoming_style(report_cells: DataFrame) -> DataFrame:
 
 def incoming_sector(report_cells: DataFrame, portfolio_catalog: DataFrame) -> DataFrame:
     """Sector points of portfolios that keep a sector history."""
-    keeps = checked_broadcast(
-        portfolio_catalog.filter(F.col("keeps_sector_history")).select("portfolio_code")
-    )
+    keeps = portfolio_catalog.filter(F.col("keeps_sector_history")).select("portfolio_code")
     return (
         sector_active_exposure(report_cells.join(keeps, "portfolio_code", "left_semi"))
         .select("portfolio_code", F.lit(SECTOR).alias("history"), "as_of", "series", "value")
@@ -73,13 +70,34 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys=("portfolio_code", "hist
     return kept.unionByName(incoming.select(*POINT_COLUMNS))
 
 
-def _stored(history_points: DataFrame, history: str) -> DataFrame:
+def store_upsert(stored: DataFrame, incoming: DataFrame, path: str) -> DataFrame:
+    """Write the incoming points under ``path``, one partition per replaced
+    (portfolio, history, date), and return the stored history with them applied.
+
+    Stored points are not copied: ``path`` holds replaced dates only, and a later
+    snapshot of a date overwrites that date's partition alone.
+    """
+    spark = stored.sparkSession
+    write_history(incoming.withColumn("written_at", F.current_timestamp()), path, ("portfolio_code", "history", "as_of"))
+    return upsert(stored, read_history(spark, path))
+
+
+def store_rebuilt(points: DataFrame, history: str, path: str) -> DataFrame:
+    """Replace the whole stored history of every portfolio in ``points`` under ``path``
+    and return what is stored."""
+    points = points.select("*", F.lit(history).alias("history"), F.current_timestamp().alias("written_at"))
+    write_history(points, path, ("history", "portfolio_code"))
+    stored = read_history(points.sparkSession, path).filter(F.col("history") == history)
+    return stored.select("portfolio_code", "as_of", "series", "value")
+
+
+def stored_points(history_points: DataFrame, history: str) -> DataFrame:
     return history_points.filter(F.col("history") == history).select(*POINT_COLUMNS)
 
 
 def style_history_upsert(report_cells: DataFrame, history_points: DataFrame) -> DataFrame:
     """Stored style history with each landed style snapshot replacing its date."""
-    out = upsert(_stored(history_points, STYLE), incoming_style(report_cells))
+    out = upsert(stored_points(history_points, STYLE), incoming_style(report_cells))
     return out.select("portfolio_code", "as_of", "series", "value")
 
 
@@ -88,7 +106,7 @@ def sector_history_upsert(
 ) -> DataFrame:
     """Stored sector history with each landed sector snapshot replacing its date."""
     out = upsert(
-        _stored(history_points, SECTOR), incoming_sector(report_cells, portfolio_catalog)
+        stored_points(history_points, SECTOR), incoming_sector(report_cells, portfolio_catalog)
     )
     return out.select("portfolio_code", "as_of", "series", "value")
 
@@ -96,7 +114,7 @@ def sector_history_upsert(
 def refresh_incoming(report_cells: DataFrame, portfolio_catalog: DataFrame) -> DataFrame:
     """All incoming points of non-excluded catalog portfolios."""
     active = portfolio_catalog.filter(~F.col("excluded"))
-    codes = checked_broadcast(active.select("portfolio_code"))
+    codes = active.select("portfolio_code")
     style = incoming_style(report_cells.join(codes, "portfolio_code", "left_semi"))
     sector = incoming_sector(report_cells, active)
     return style.unionByName(sector)
@@ -141,9 +159,7 @@ def sector_history_backfill(
     """Date-by-sector active exposure rebuilt from the month-end snapshots of
     portfolios that keep a sector history."""
     spark = report_cells.sparkSession
-    keeps = checked_broadcast(
-        portfolio_catalog.filter(F.col("keeps_sector_history")).select("portfolio_code")
-    )
+    keeps = portfolio_catalog.filter(F.col("keeps_sector_history")).select("portfolio_code")
     cells = report_cells.join(keeps, "portfolio_code", "left_semi").join(
         month_end_frame(spark, start, end), "as_of", "left_semi"
     )
@@ -195,7 +211,7 @@ def history_patch(
     patch = rows.groupBy("portfolio_code", "as_of", F.col("gics_sector_name").alias("series")).agg(
         to_double(F.coalesce(F.sum(pct_decimal("avg_active_weight")), F.lit(0))).alias("value")
     )
-    kept = _stored(history_points, SECTOR).filter(is_code & ~is_day)
+    kept = stored_points(history_points, SECTOR).filter(is_code & ~is_day)
     return kept.select("portfolio_code", "as_of", "series", "value").unionByName(patch)
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folioscope.functions.percent import pct, pct_decimal, to_double
-from folioscope.sources.dimensions import checked_broadcast
 from folioscope.sources.landed import distinct_lines, latest_export, report_lines, winning_files
 
 SPECIFIC = "specific"
@@ -126,6 +125,12 @@ def holding_status(holding_rows: DataFrame) -> DataFrame:
     )
 
 
+def specific_report(holding_rows: DataFrame) -> DataFrame:
+    """Each cleaned holding with all its measures and its status."""
+    status = status_of(F.col("periods_in_portfolio"), F.col("periods_in_benchmark"))
+    return holdings_clean(holding_rows).withColumn("status", status)
+
+
 def _zero_sum(c: Column) -> Column:
     """Sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(c), F.lit(0))
@@ -200,9 +205,7 @@ def attribution_matrix(
     measures = [
         (n, c) for n, c in MATRIX_MEASURES if not (domestic and n in DOMESTIC_DROPPED)
     ]
-    chosen = checked_broadcast(
-        portfolio_catalog.filter(F.col("domestic") == F.lit(domestic)).select("portfolio_code")
-    )
+    chosen = portfolio_catalog.filter(F.col("domestic") == F.lit(domestic)).select("portfolio_code")
     rows = _clean_specific(holding_rows.join(chosen, "portfolio_code", "left_semi"))
     sums = rows.groupBy("portfolio_code", "as_of", "gics_sector_name").agg(
         *[_zero_sum(pct_decimal(c)).alias(n) for n, c in measures]

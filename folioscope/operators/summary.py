@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from folioscope.functions.cells import cell_under, well_formed
 from folioscope.functions.percent import number_or_null, pct, plain_number
 from folioscope.functions.text import delete_substrings
-from folioscope.sources.dimensions import checked_broadcast
-from folioscope.sources.landed import latest_export, report_lines
+from folioscope.sources.landed import distinct_lines, latest_export, report_lines, winning_lines
 
 PORT_SUM = "port_sum"
 RETURN_TABLE = "as_return_table"
@@ -61,6 +60,18 @@ def _sheet(report_cells: DataFrame, report: str) -> DataFrame:
     return well_formed(latest_export(report_lines(report_cells, report)))
 
 
+def risk_sheet(report_cells: DataFrame) -> DataFrame:
+    """The risk summary sheet unchanged; headers and cells as JSON text, so that a
+    sheet of any width fits one delimited file."""
+    return _sheet(report_cells, PORT_SUM).select(
+        "portfolio_code",
+        "as_of",
+        "row_no",
+        F.to_json("headers").alias("headers"),
+        F.to_json("cells").alias("cells"),
+    )
+
+
 def _summary_values(report_cells: DataFrame) -> DataFrame:
     firsts = _sheet(report_cells, PORT_SUM).groupBy("portfolio_code", "as_of").agg(
         *[_first_value(label).alias(name) for name, label, _ in SUMMARY_METRICS]
@@ -79,7 +90,7 @@ def _catalog_names(portfolio_catalog: DataFrame, kind: str | None) -> DataFrame:
     cat = portfolio_catalog
     if kind is not None:
         cat = cat.filter(F.col("kind") == kind)
-    return checked_broadcast(cat.select("portfolio_code", "portfolio_name"))
+    return cat.select("portfolio_code", "portfolio_name")
 
 
 def total_portfolio_kpis(report_cells: DataFrame, portfolio_catalog: DataFrame) -> DataFrame:
@@ -146,18 +157,9 @@ def _facs_headers() -> Column:
     return F.transform(F.col("headers"), lambda h: delete_substrings(h, FACS_PATTERNS))
 
 
-def _with_display_headers(lines: DataFrame, raw: DataFrame) -> DataFrame:
-    """Attach ``ch``: the style-exposure export's cleaned header names, the raw
-    names for the active-exposure export.
-
-    Every line of a file shares its header array, so the names are computed
-    once per distinct (report, headers) layout of the raw lines ``raw`` (a
-    scan of two columns, reduced map-side) and joined back through a
-    size-checked broadcast, instead of being rebuilt for every line.
-    """
-    names = F.when(F.col("report") == FACS, _facs_headers()).otherwise(F.col("headers"))
-    layouts = raw.select("report", "headers").distinct().select("report", "headers", names.alias("ch"))
-    return lines.join(checked_broadcast(layouts), ["report", "headers"])
+def _display_headers() -> Column:
+    """Cleaned header names of the style-exposure export, raw names of the active-exposure export."""
+    return F.when(F.col("report") == FACS, _facs_headers()).otherwise(F.col("headers"))
 
 
 def _columns(lines: DataFrame, headers: Column) -> DataFrame:
@@ -176,9 +178,8 @@ def _columns(lines: DataFrame, headers: Column) -> DataFrame:
 
 def style_snapshot(report_cells: DataFrame) -> DataFrame:
     """The portfolio's own style exposure line (null asset name) of each style export."""
-    raw = report_lines(report_cells, FACS)
-    lines = _with_display_headers(well_formed(latest_export(raw)), raw)
-    own = lines.filter(cell_under(ASSET_NAME, "ch").isNull())
+    lines = well_formed(winning_lines(report_lines(report_cells, FACS))).withColumn("ch", _facs_headers())
+    own = distinct_lines(lines.filter(cell_under(ASSET_NAME, "ch").isNull()))
     cols = _columns(own, F.col("ch")).filter(F.col("header").isin(list(STYLES)))
     return cols.select(
         "portfolio_code",
@@ -197,9 +198,8 @@ def asset_exposures(report_cells: DataFrame) -> DataFrame:
     are numbers; a cell that is not a number (an export with the wrong
     layout) reads as null instead of failing the whole build.
     """
-    raw = report_lines(report_cells, [FACS, FACS_ACTIVE])
-    lines = _with_display_headers(well_formed(latest_export(raw)), raw)
-    lines = lines.withColumn("asset_name", cell_under(ASSET_NAME, "ch"))
+    lines = well_formed(latest_export(report_lines(report_cells, [FACS, FACS_ACTIVE])))
+    lines = lines.withColumn("ch", _display_headers()).withColumn("asset_name", cell_under(ASSET_NAME, "ch"))
     cols = _columns(lines, F.col("ch")).filter(~F.col("header").isin(ASSET_ID, ASSET_NAME))
     return cols.select(
         "portfolio_code",

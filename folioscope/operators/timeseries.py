@@ -20,7 +20,7 @@ from folioscope.functions.cells import well_formed
 from folioscope.functions.dates import month_ends_between, parse_iso_date
 from folioscope.functions.percent import pct
 from folioscope.functions.text import delete_substrings
-from folioscope.sources.landed import latest_export, report_lines
+from folioscope.sources.landed import distinct_lines, report_lines, winning_lines
 
 RETURN_DECOMP = "factors_return_decomp_by_factor"
 FACTOR_RISK = "factors_risk"
@@ -48,13 +48,15 @@ def clean_header_array(patterns: tuple[str, ...], headers: str = "headers") -> C
 
 
 def _data_lines(report_cells: DataFrame, report: str) -> DataFrame:
-    """Winning export's lines after the statistics lines, malformed lines dropped."""
-    lines = report_lines(report_cells, report).filter(F.col("row_no") >= FIRST_DATA_ROW)
-    return well_formed(latest_export(lines))
+    """Winning export's lines after the statistics lines, malformed lines dropped;
+    repeated landings of a line are still there."""
+    lines = winning_lines(report_lines(report_cells, report))
+    return well_formed(lines.filter(F.col("row_no") >= FIRST_DATA_ROW))
 
 
 def _month_end_lines(report_cells: DataFrame, report: str) -> DataFrame:
-    """Lines on each month's latest observed date; ties all kept."""
+    """Lines on each month's latest observed date; ties all kept. Sampling comes before
+    the de-duplication, which then shuffles about one line in twenty."""
     lines = _data_lines(report_cells, report).withColumn(
         "date", parse_iso_date(F.get(F.col("cells"), 0))
     )
@@ -62,7 +64,7 @@ def _month_end_lines(report_cells: DataFrame, report: str) -> DataFrame:
         "period", F.trunc("date", "month")
     )
     latest = lines.groupBy("portfolio_code", "as_of", "period").agg(F.max("date").alias("date"))
-    return lines.join(latest, ["portfolio_code", "as_of", "period", "date"], "left_semi")
+    return distinct_lines(lines.join(latest, ["portfolio_code", "as_of", "period", "date"], "left_semi"))
 
 
 def _last_line(lines: DataFrame) -> DataFrame:
@@ -105,7 +107,7 @@ def _measure_columns(lines: DataFrame) -> DataFrame:
 
 def select_measures(report_cells: DataFrame) -> DataFrame:
     """Per line and factor column, the period or cumulative cell text, by header suffix."""
-    m = _measure_columns(_data_lines(report_cells, RETURN_DECOMP))
+    m = _measure_columns(distinct_lines(_data_lines(report_cells, RETURN_DECOMP)))
     return m.select("portfolio_code", "as_of", "row_no", "factor", "measure", "cell")
 
 
@@ -207,7 +209,7 @@ def latest_risk(report_cells: DataFrame) -> DataFrame:
 def return_series(report_cells: DataFrame) -> DataFrame:
     """The daily return series without statistics lines; columns from 'Benchmark'
     rightwards parsed as percent text."""
-    lines = well_formed(latest_export(report_lines(report_cells, RETURN_SERIES)))
+    lines = distinct_lines(well_formed(winning_lines(report_lines(report_cells, RETURN_SERIES))))
     label = F.get(F.col("cells"), 0)
     stats = F.lit(False)
     for s in STATISTICS:

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from folioscope.operators import attribution, geography, history, holdings, summary, timeseries
-from folioscope.sources.dimensions import checked_broadcast
-from folioscope.sources.sinks import CSV_OPTIONS, write_history
+from folioscope.sources.sinks import CSV_OPTIONS
 
 
 @dataclass(frozen=True)
@@ -33,8 +32,8 @@ class LandedTables:
 
     def scoped(self, portfolios: DataFrame) -> "LandedTables":
         """The same tables restricted to the given portfolio codes (a semi-join
-        against the catalog slice, broadcast after a size check)."""
-        codes = checked_broadcast(portfolios.select("portfolio_code"))
+        against the catalog slice)."""
+        codes = portfolios.select("portfolio_code")
 
         def keep(df: DataFrame) -> DataFrame:
             return df.join(codes, "portfolio_code", "left_semi")
@@ -80,11 +79,12 @@ def standard_reports(t: LandedTables) -> dict[str, DataFrame]:
         "factors_return_decomp_by_factor_single": timeseries.fytd_contribution(s.report_cells),
         "factors_risk": timeseries.risk_decomposition(s.report_cells),
         "factors_risk_single": timeseries.latest_risk(s.report_cells),
+        "port_sum": summary.risk_sheet(s.report_cells),
         "risk_summary": attribution.risk_summary(s.report_cells),
         "industry_attribution": attribution.industry_attribution(s.factor_rows),
         "style_attribution": attribution.style_attribution(s.factor_rows),
         "country_attribution": attribution.country_attribution(s.factor_rows, cat),
-        "specific": holdings.holding_status(s.holding_rows),
+        "specific": holdings.specific_report(s.holding_rows),
         "stock_selection": holdings.stock_selection(s.holding_rows),
         "attribution_matrix": holdings.attribution_matrix(s.holding_rows, cat),
         "attribution_matrix_domestic": holdings.attribution_matrix(s.holding_rows, cat, domestic=True),
@@ -108,6 +108,7 @@ def total_reports(t: LandedTables) -> dict[str, DataFrame]:
         "facs_final": history.style_history_upsert(s.report_cells, s.history_points),
         "facs": summary.asset_exposures(s.report_cells.filter(F.col("report") == summary.FACS)),
         "sector_positioning": summary.sector_positioning(s.report_cells),
+        "port_sum": summary.risk_sheet(s.report_cells),
         "fill_in": summary.total_portfolio_kpis(s.report_cells, s.portfolio_catalog),
     }
 
@@ -119,7 +120,9 @@ def write_reports(reports: dict[str, DataFrame], path: str) -> DataFrame:
     counts = None
     for name, df in reports.items():
         out = f"{path}/{name}"
-        df.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("portfolio_code").csv(out)
+        # Clustered on the folder key, so that a portfolio gets few files, not one per task.
+        clustered = df.hint("rebalance", F.col("portfolio_code"))
+        clustered.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("portfolio_code").csv(out)
         schema = StructType(
             [f for f in df.schema.fields if f.name != "portfolio_code"]
             + [StructField("portfolio_code", StringType())]
@@ -135,15 +138,11 @@ def write_reports(reports: dict[str, DataFrame], path: str) -> DataFrame:
 
 
 def update_histories(t: LandedTables, store: str) -> DataFrame:
-    """Apply every landed snapshot of the non-excluded catalog portfolios to the
-    history store, replacing only the touched (portfolio, history, date) partitions."""
+    """Apply every landed snapshot of the non-excluded catalog portfolios to the stored
+    histories, writing only the touched (portfolio, history, date) partitions under
+    ``store``; returns the full histories."""
     incoming = history.refresh_incoming(t.report_cells, t.portfolio_catalog)
-    write_history(
-        incoming.withColumn("written_at", F.current_timestamp()),
-        store,
-        ("portfolio_code", "history", "as_of"),
-    )
-    return incoming
+    return history.store_upsert(t.history_points, incoming, store)
 
 
 def country_tables(t: LandedTables, benchmark_groups, country_codes, region_order, current, prior) -> DataFrame:

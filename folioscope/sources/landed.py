@@ -47,16 +47,19 @@ def distinct_lines(df: DataFrame) -> DataFrame:
     return keyed.select(*df.columns)
 
 
-def latest_export(df: DataFrame, keys: Sequence[str] = EXPORT_KEYS) -> DataFrame:
-    """Lines of the winning file of every export key, each line once.
+def winning_lines(df: DataFrame, keys: Sequence[str] = EXPORT_KEYS) -> DataFrame:
+    """Lines of the winning file of every export key, repeated landings included.
 
-    Lines of losing files are dropped by the semi-join before the
-    de-duplication, so only winning lines are shuffled and sorted; the small
-    winners table is broadcast by adaptive execution when its runtime size
-    allows, otherwise both sides are shuffled on the file.
+    Callers that keep few lines filter these and call ``distinct_lines`` last, so
+    that only the kept lines are shuffled. The winner is chosen over all lines.
     """
     k = export_keys(df, keys)
-    return distinct_lines(df.join(winning_files(df, k), [*k, "source_file"], "left_semi"))
+    return df.join(winning_files(df, k), [*k, "source_file"], "left_semi")
+
+
+def latest_export(df: DataFrame, keys: Sequence[str] = EXPORT_KEYS) -> DataFrame:
+    """Lines of the winning file of every export key, each line once."""
+    return distinct_lines(winning_lines(df, keys))
 
 
 def report_lines(df: DataFrame, report: str | Sequence[str]) -> DataFrame:

@@ -103,6 +103,21 @@ RUNS_SCHEMA = StructType(
 )
 
 
+def country_tables(comparison: DataFrame, path: str) -> DataFrame:
+    """Write the country comparison as one table per benchmark and read the tables
+    back, with the ``name`` of each row's table."""
+    write_csv_by(comparison.withColumn("name", table_name_for(F.col("benchmark"))), path, ["name"])
+    schema = StructType([*comparison.schema.fields, StructField("name", StringType())])
+    return read_csv(comparison.sparkSession, path, schema)
+
+
+def record_run(spark: SparkSession, path: str, as_of: str | dt.date) -> None:
+    """Add the reporting date to the runs recorded under ``path``."""
+    spark.range(1).select(
+        F.lit(as_of).cast("date").alias("as_of"), F.current_timestamp().alias("written_at")
+    ).write.mode("append").parquet(f"{path}/runs")
+
+
 def summary_sink(
     kpis: DataFrame,
     beta: DataFrame,
@@ -122,11 +137,8 @@ def summary_sink(
     beta_rows = beta.filter(F.col("as_of") == day)
     kpi_rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{base}/fill_in")
     beta_rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{base}/beta")
-    tables = comparison.withColumn("name", table_name_for(F.col("benchmark")))
-    write_csv_by(tables, f"{base}/country", ["name"])
-    spark.range(1).select(day.alias("as_of"), F.current_timestamp().alias("written_at")).write.mode(
-        "append"
-    ).parquet(f"{path}/runs")
+    country = country_tables(comparison, f"{base}/country").groupBy("name").agg(F.count("*").alias("n_rows"))
+    record_run(spark, path, as_of)
 
     def counted(p: str, name: str, schema: StructType) -> DataFrame:
         return (
@@ -134,13 +146,6 @@ def summary_sink(
             .select(F.lit(name).alias("name"), "n_rows")
         )
 
-    country_schema = StructType(
-        [f for f in comparison.schema.fields] + [StructField("name", StringType())]
-    )
-    country = (
-        spark.read.options(**CSV_OPTIONS).schema(country_schema).csv(f"{base}/country")
-        .groupBy("name").agg(F.count("*").alias("n_rows"))
-    )
     out = counted(f"{base}/fill_in", "fill_in", kpis.schema).unionByName(
         counted(f"{base}/beta", "beta", beta.schema)
     )

@@ -1,11 +1,11 @@
 """Style and sector histories maintained as landed lines stream in.
 
-The stored history at start is written once into a history table partitioned
-by portfolio, history and date. For every (portfolio, date) a micro-batch
-touches, the incoming snapshot is recomputed from all landed lines of that
-date (so a greater export arriving later wins) and its partitions are
-replaced; when the recomputed snapshot is empty, the originally stored points
-of that key are written back.
+The stored history at start is copied once and never changed. For every report
+date a micro-batch touches, the incoming snapshots are recomputed from all
+landed lines of that date (so a greater export arriving later wins) and the
+date's partition of the *replaced* points is written anew. The current history
+is the stored one with the replaced points in place of their dates; a stored
+date shows again when a later export leaves its snapshot empty.
 """
 
 from __future__ import annotations
@@ -15,18 +15,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from folioscope.operators.history import POINT_COLUMNS, refresh_incoming
+from folioscope.operators.history import POINT_COLUMNS, refresh_incoming, upsert
 from folioscope.operators.summary import FACS, SECTOR_POSITIONING
-from folioscope.sources.sinks import read_history, write_history
-from folioscope.streaming.incremental import append_bronze, read_bronze, run_incremental, touched_dates
-
-HISTORY_PARTITIONS = ("portfolio_code", "history", "as_of")
-KEY = ["portfolio_code", "as_of"]
+from folioscope.streaming.incremental import (
+    append_bronze,
+    read_bronze,
+    replace_dates,
+    run_incremental,
+    touched_dates,
+    with_date_marks,
+    without_date_marks,
+)
 
 
 def _paths(work_dir: str) -> dict[str, str]:
     return {
-        name: f"{work_dir}/{name}" for name in ("bronze", "initial", "history", "checkpoint")
+        name: f"{work_dir}/{name}" for name in ("bronze", "initial", "replaced", "checkpoint")
     }
 
 
@@ -49,9 +53,9 @@ def start_history_stream(
 ) -> StreamingQuery:
     """Start the incremental history job over landed ``report_cells`` files."""
     p = _paths(work_dir)
-    if not _exists(spark, p["initial"]):
-        write_history(stored_history, p["initial"], HISTORY_PARTITIONS)
-        write_history(stored_history, p["history"], HISTORY_PARTITIONS)
+    # The success file appears when the copy is complete, so a stop in between repeats it.
+    if not _exists(spark, f"{p['initial']}/_SUCCESS"):
+        stored_history.select(*POINT_COLUMNS).write.mode("overwrite").parquet(p["initial"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -61,16 +65,8 @@ def start_history_stream(
             return
         append_bronze(rows, batch_id, p["bronze"])
         cells = read_bronze(session, p["bronze"], schema).filter(F.col("as_of").isin(dates))
-        touched = rows.select(*KEY).distinct()
-        incoming = refresh_incoming(cells.drop("batch_id"), portfolio_catalog).join(
-            touched, KEY, "left_semi"
-        )
-        initial = read_history(session, p["initial"]).join(touched, KEY, "left_semi")
-        restore = initial.join(
-            incoming.select(*HISTORY_PARTITIONS).distinct(), list(HISTORY_PARTITIONS), "left_anti"
-        )
-        now = incoming.withColumn("written_at", F.current_timestamp())
-        write_history(now.unionByName(restore.select(*now.columns)), p["history"], HISTORY_PARTITIONS)
+        incoming = refresh_incoming(cells.drop("batch_id"), portfolio_catalog)
+        replace_dates(with_date_marks(incoming, rows), p["replaced"], ("as_of",))
 
     return run_incremental(
         spark, source_dir, schema, p["checkpoint"], handle, max_files_per_trigger, available_now
@@ -79,4 +75,8 @@ def start_history_stream(
 
 def current_history(spark: SparkSession, work_dir: str) -> DataFrame:
     """The history as of the last completed micro-batch."""
-    return read_history(spark, _paths(work_dir)["history"]).select(*POINT_COLUMNS)
+    p = _paths(work_dir)
+    initial = spark.read.parquet(p["initial"])
+    if not _exists(spark, p["replaced"]):
+        return initial
+    return upsert(initial, without_date_marks(spark.read.parquet(p["replaced"])))

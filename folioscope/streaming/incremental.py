@@ -8,7 +8,8 @@ micro-batch in ``foreachBatch``:
    ``batch_id`` partition, so nothing is counted twice;
 2. the report dates the batch touched are recomputed from the bronze rows of
    those dates with the ordinary batch operator, and only their partitions of
-   the result table are replaced.
+   the result table are replaced. Each replaced date also gets one *mark* row,
+   so a date whose figures have become empty replaces its old ones too.
 
 The stream's checkpoint records which input files each batch read, so a
 restart neither loses nor repeats a file. No unbounded state store is kept:
@@ -43,10 +44,27 @@ def read_bronze(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(full).parquet(path)
 
 
+DATE_MARK = "date_mark"
+
+
+def with_date_marks(result: DataFrame, batch: DataFrame) -> DataFrame:
+    """``result`` plus one mark row for every report date of the micro-batch."""
+    marks = batch.select("as_of").distinct().withColumn(DATE_MARK, F.lit(True))
+    return result.withColumn(DATE_MARK, F.lit(False)).unionByName(marks, allowMissingColumns=True)
+
+
+def without_date_marks(result: DataFrame) -> DataFrame:
+    return result.filter(~F.col(DATE_MARK)).drop(DATE_MARK)
+
+
 def replace_dates(result: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
-    """Replace the result partitions present in ``result``, leave the rest."""
+    """Replace the result partitions present in ``result``, leave the rest.
+
+    Rows are clustered on the partition columns; Spark splits a partition that
+    is too large for one task.
+    """
     (
-        result.repartition(*partition_by)
+        result.hint("rebalance", *[F.col(c) for c in partition_by])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)

@@ -3,7 +3,8 @@
 Arriving export files (the ``export_files`` layout: path, size, modified,
 content) are matched to the catalog's expected exports with a stream-static
 join, parsed, and written by the exactly-once file sink, partitioned by
-``as_of``. Every matching file is landed; which file counts is decided when
+``as_of``. Every matching file is landed, one without lines as a row without
+a line number; which file counts is decided when
 the lines are read, so a greater matching path that arrives after a smaller
 one replaces its lines, whatever the arrival order.
 """
@@ -73,7 +74,7 @@ def start_export_stream(
         F.posexplode_outer("p.lines").alias("row_no", "cells"),
         F.col("p.headers").alias("headers"),
         "as_of",
-    ).filter(F.col("row_no").isNotNull()).withColumn("row_no", F.col("row_no").cast("long"))
+    ).withColumn("row_no", F.col("row_no").cast("long"))
     writer = (
         lines.select(*[f.name for f in LINES_SCHEMA.fields])
         .writeStream.format("parquet")
@@ -91,4 +92,5 @@ def current_lines(spark: SparkSession, work_dir: str) -> DataFrame:
     landed = spark.read.schema(LINES_SCHEMA).parquet(lines_dir)
     keys = ["portfolio_key", "report", "as_of"]
     winners = landed.groupBy(*keys).agg(F.max("source_file").alias("source_file"))
-    return landed.join(winners, [*keys, "source_file"], "left_semi").select(*LINE_COLUMNS)
+    lines = landed.filter(F.col("row_no").isNotNull())
+    return lines.join(winners, [*keys, "source_file"], "left_semi").select(*LINE_COLUMNS)

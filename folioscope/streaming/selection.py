@@ -20,6 +20,8 @@ from folioscope.streaming.incremental import (
     replace_dates,
     run_incremental,
     touched_dates,
+    with_date_marks,
+    without_date_marks,
 )
 
 
@@ -46,7 +48,8 @@ def start_stock_selection_stream(
             return
         append_bronze(rows, batch_id, bronze)
         lines = read_bronze(batch.sparkSession, bronze, schema).filter(F.col("as_of").isin(dates))
-        replace_dates(stock_selection(lines.drop("batch_id")), result, ("as_of",))
+        figures = with_date_marks(stock_selection(lines.drop("batch_id")), rows)
+        replace_dates(figures, result, ("as_of",))
 
     return run_incremental(
         spark, source_dir, schema, checkpoint, handle, max_files_per_trigger, available_now
@@ -67,4 +70,4 @@ RESULT_COLUMNS = (
 def current_stock_selection(spark: SparkSession, work_dir: str) -> DataFrame:
     """The breakdown as of the last completed micro-batch."""
     _, result, _ = _paths(work_dir)
-    return spark.read.parquet(result).select(*RESULT_COLUMNS)
+    return without_date_marks(spark.read.parquet(result)).select(*RESULT_COLUMNS)
