@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from folioscope.operators import attribution, audit, geography, history, holdings, summary, timeseries
+from folioscope.operators import attribution, audit, comparisons, geography, history, holdings, summary, timeseries
 from folioscope.plans import reports, run
 from folioscope.sources import dimensions, exports, landing, sinks
+from folioscope.sources.landed import latest_export, report_lines
 from folioscope.sources.tables import fresh_folder, read_table
 
 
@@ -43,6 +45,35 @@ def stock_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return holdings.stock_selection(_t(spark, tables_dir, "holding_rows"))
 
 
+def shared_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.shared_positions(_t(spark, tables_dir, "holding_rows"))
+
+
+def period_contribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.period_contribution(_t(spark, tables_dir, "holding_rows"))
+
+
+def restatement_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.restatement_impact(_t(spark, tables_dir, "holding_rows"))
+
+
+def subtotal_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.subtotal_check(_t(spark, tables_dir, "holding_rows"))
+
+
+def specific_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the stock-specific report of the non-excluded standard portfolios, with
+    a check copy of its lines as loaded; returns the published rows."""
+    root = fresh_folder(spark, "specific_report")
+    catalog = _t(spark, tables_dir, "portfolio_catalog").filter("kind = 'standard' AND NOT excluded")
+    rows = _t(spark, tables_dir, "holding_rows").join(catalog, "portfolio_code", "left_semi")
+    loaded = latest_export(report_lines(rows, holdings.SPECIFIC))
+    loaded.write.partitionBy("portfolio_code").parquet(f"{root}/loaded")
+    report = holdings.specific_report(rows)
+    schema = StructType(sorted(report.schema.fields, key=lambda f: f.name == "portfolio_code"))
+    return sinks.report_sink(report, f"{root}/report", schema).select(*report.columns)
+
+
 def attribution_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return holdings.attribution_matrix(
         _t(spark, tables_dir, "holding_rows"), _t(spark, tables_dir, "portfolio_catalog")
@@ -286,6 +317,14 @@ def history_patch(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def history_refresh_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.refresh_preview(
+        _t(spark, tables_dir, "report_cells"),
+        _t(spark, tables_dir, "history_points"),
+        _t(spark, tables_dir, "portfolio_catalog"),
+    )
+
+
 # Landing audits ----------------------------------------------------------------------------
 
 

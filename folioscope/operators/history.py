@@ -127,6 +127,32 @@ def history_refresh(
     return upsert(history_points, refresh_incoming(report_cells, portfolio_catalog))
 
 
+# Values closer than this count as unchanged.
+SAME_VALUE = 1e-9
+
+
+def refresh_preview(
+    report_cells: DataFrame, history_points: DataFrame, portfolio_catalog: DataFrame
+) -> DataFrame:
+    """Stored points that a refresh would add, remove or change; nothing is written.
+    Of several values for one series and date the greatest counts."""
+    key = ["portfolio_code", "history", "as_of"]
+    incoming = refresh_incoming(report_cells, portfolio_catalog).select(*POINT_COLUMNS)
+    stored = history_points.select(*POINT_COLUMNS).join(incoming.select(*key), key, "left_semi")
+    both = incoming.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+    sides = both.groupBy(*key, "series").agg(
+        F.bool_or("is_new").alias("in_new"),
+        F.bool_or(~F.col("is_new")).alias("in_old"),
+        F.max(F.when(~F.col("is_new"), F.col("value"))).alias("stored_value"),
+        F.max(F.when(F.col("is_new"), F.col("value"))).alias("incoming_value"),
+    )
+    old, new = F.col("stored_value"), F.col("incoming_value")
+    differs = (old.isNull() != new.isNull()) | F.coalesce(F.abs(old - new) > SAME_VALUE, F.lit(False))
+    change = F.when(~F.col("in_old"), "added").when(~F.col("in_new"), "removed").when(differs, "changed")
+    changes = sides.withColumn("change", change).filter(F.col("change").isNotNull())
+    return changes.select(*key, "series", "change", "stored_value", "incoming_value")
+
+
 def wide_history(points: DataFrame, series_names: list[str] | None = None) -> DataFrame:
     """Export layout: one row per portfolio, history and date, one column per series,
     sorted by date. Pass ``series_names`` to fix the columns (and skip a pass over

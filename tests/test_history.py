@@ -65,6 +65,8 @@ def test_history_refresh_rerun_is_unchanged(spark, sf001):
     once = history.history_refresh(cells, hp, cat)
     again = history.history_refresh(cells, once.withColumn("written_at", F.lit(T)), cat)
     assert once.exceptAll(again).count() == 0 and again.exceptAll(once).count() == 0
+    assert history.refresh_preview(cells, hp, cat).count() > 0
+    assert history.refresh_preview(cells, once, cat).count() == 0
 
 
 def test_month_end_calendar_leap_year_and_single_month(spark):
