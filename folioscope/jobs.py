@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from folioscope.operators import attribution, audit, comparisons, geography, history, holdings, summary, timeseries
-from folioscope.plans import reports, run
+from folioscope.plans import drop_folder, published, reports, run
 from folioscope.sources import dimensions, exports, landing, sinks
 from folioscope.sources.landed import latest_export, report_lines
 from folioscope.sources.tables import fresh_folder, read_table
@@ -183,6 +183,18 @@ def beta_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def beta_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish each date's beta table, one column per portfolio."""
+    betas, catalog = beta_summary(spark, tables_dir), _t(spark, tables_dir, "portfolio_catalog")
+    return published.beta_table(betas, catalog, fresh_folder(spark, "beta_table"))
+
+
+def port_sum_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the risk summary sheets unchanged, with a check copy of the loaded lines."""
+    tables = _t(spark, tables_dir, "report_cells"), _t(spark, tables_dir, "portfolio_catalog")
+    return published.risk_sheets(*tables, fresh_folder(spark, "port_sum_report"))
+
+
 def style_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary.style_snapshot(_t(spark, tables_dir, "report_cells"))
 
@@ -255,6 +267,17 @@ def _comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def country_table_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the comparison tables of the default reporting date, one per benchmark, and
+    return their rows with the name of each table."""
+    root = fresh_folder(spark, "country_tables")
+    comparison = _comparison(spark, tables_dir)
+    day = geography.DEFAULT_CURRENT
+    written = sinks.country_tables(comparison, f"{root}/as_of={day}")
+    sinks.record_run(spark, root, day)
+    return written.select("name", F.lit(day).cast("date").alias("as_of"), *comparison.columns)
+
+
 def country_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one comparison table per benchmark, the members left out for want of an
     export, and the reporting date; returns the written rows."""
@@ -395,6 +418,21 @@ def export_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.read_lines(spark, folder)
 
 
+def quarantine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the whole drop folder and return the malformed lines that it sets aside."""
+    folder = landing.LandingFolder(fresh_folder(spark, "quarantine"))
+    landing.land_exports(
+        spark, _t(spark, tables_dir, "portfolio_catalog"), _t(spark, tables_dir, "export_files"), folder, DROP_ROOT
+    )
+    return landing.malformed_lines(spark, folder)
+
+
+def drop_folder_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drop_folder.drop_folder_dashboard(
+        _t(spark, tables_dir, "portfolio_catalog"), _t(spark, tables_dir, "export_files"), DROP_ROOT
+    )
+
+
 def history_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the history points partitioned by portfolio and date and read them back."""
     path = fresh_folder(spark, "history_store")
@@ -445,6 +483,16 @@ def history_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result
 
 
+def history_wide_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the refreshed histories and publish each in wide layout."""
+    root = fresh_folder(spark, "history_wide")
+    incoming = history.refresh_incoming(
+        _t(spark, tables_dir, "report_cells"), _t(spark, tables_dir, "portfolio_catalog")
+    )
+    points = history.store_upsert(_t(spark, tables_dir, "history_points"), incoming, f"{root}/replaced")
+    return published.wide_histories(points, f"{root}/wide")
+
+
 # End-to-end builds ----------------------------------------------------------------------------------
 
 

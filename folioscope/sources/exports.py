@@ -229,7 +229,7 @@ def missing_reports(
 # CSV parsing -------------------------------------------------------------------
 
 
-def _raw_fields(line: Column) -> Column:
+def raw_fields(line: str | Column) -> Column:
     """Split one CSV line at commas outside double quotes; fields keep their quotes.
 
     Every second piece between double quotes lies inside a quoted field.
@@ -252,7 +252,7 @@ def _unquote(f: Column) -> Column:
 
 def _fields(line: Column) -> Column:
     """The unquoted fields of one CSV line."""
-    return F.transform(_raw_fields(line), _unquote)
+    return F.transform(raw_fields(line), _unquote)
 
 
 def _cell(raw: Column) -> Column:
@@ -292,7 +292,7 @@ def parse_export(content: Column, skiprows: Column) -> Column:
         )
         parsed = F.transform(
             F.filter(numbered, lambda x: x["line"] != ""),
-            lambda x: F.struct(x["line_no"].alias("line_no"), x["line"].alias("line"), _raw_fields(x["line"]).alias("f")),
+            lambda x: F.struct(x["line_no"].alias("line_no"), x["line"].alias("line"), raw_fields(x["line"]).alias("f")),
         )
 
         def with_parsed(lines: Column) -> Column:
