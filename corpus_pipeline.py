@@ -16,9 +16,8 @@ from folioscope.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without text in any of the known languages."""
-    found = language.identify(docs, language.fit(docs)).filter(F.col("lang_pred") == language.UNDETERMINED)
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents without text in any of the languages that ``lang`` names; without any such language, all stay."""
+    return language.in_known_language(docs, language.fit(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,5 +1,9 @@
 """The corpus pipeline on small rows made up for the tests."""
 
+import random
+
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -20,3 +24,21 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     assert text[0] == clean and text[6].startswith("my [assign] word")
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
     assert sorted({row.doc_id for row in packed.collect()}) == [0, 1, 6]
+
+
+def test_only_documents_in_a_known_language_stay(spark):
+    # Two languages and random letters, made up for the test.
+    chance = random.Random(4)
+    syllables = {"en": "the and ing ter shon wh of re th er".split(), "de": "der sch ung ein ich zu ver keit st au".split()}
+    rows = []
+    for i in range(120):
+        lang = ("en", "de")[i % 2]
+        words = ["".join(chance.choices(syllables[lang], k=chance.randint(1, 3))) for _ in range(60)]
+        rows.append((i, " ".join(words), lang))
+    noise = [" ".join("".join(chance.choices("bcfjklmpqvxyz", k=6)) for _ in range(40)) for _ in range(2)]
+    rows += [(200, noise[0], "en"), (201, noise[1], None), (202, "Все люди рождаются свободными и равными", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(120))
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.identify_language(spark, unlabelled, "").count() == len(rows)
