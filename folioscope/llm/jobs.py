@@ -65,15 +65,12 @@ def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def curve_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Place all documents in eight shards of equal row counts along a Hilbert curve."""
+    """Write all documents as eight shards of equal row counts along a Hilbert curve and digest what is read back."""
     text = F.coalesce("text", F.lit(""))
-    docs = read_table(spark, tables_dir, "documents").select(
-        "doc_id", "lang", "source", F.octet_length(text).alias("n_bytes"), F.crc32(text).alias("text_crc32")
-    )
-    return sharding.hilbert_shards(docs).select(
+    return sharding.write_shards(read_table(spark, tables_dir, "documents"), fresh_folder(spark, "shards")).select(
         "doc_id",
-        (F.col("n_bytes") + 1).cast("long").alias("size"),
-        "text_crc32",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",

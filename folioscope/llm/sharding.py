@@ -11,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from folioscope.llm.tables import stored
+
 DIMENSIONS = 3
-#: Rows that one task puts in order, about.
-RUN_ROWS = 1_000_000
+#: Bytes of text that one task puts in order and writes as a file, about.
+RUN_BYTES = 32 << 20
+#: What a document counts besides its text, so that many short ones are spread too.
+ROW_BYTES = 100
 
 
 def hilbert_index(steps: list[Column], bits: int) -> Column:
@@ -53,34 +57,54 @@ def hilbert_index(steps: list[Column], bits: int) -> Column:
     return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), start, level, lambda state: state["index"])
 
 
-def hilbert_shards(docs: DataFrame, shards: int = 8, bits: int = 4) -> DataFrame:
-    """Add ``cell``, ``shard`` (0 to ``shards`` - 1) and ``slot`` (from 0) to each document.
+def hilbert_shards(docs: DataFrame, shards: int = 8, bits: int = 4, run_bytes: int = RUN_BYTES) -> DataFrame:
+    """Add ``cell``, ``run``, ``shard`` (0 to ``shards`` - 1) and ``slot`` (from 0) to each document.
 
-    Needs the columns ``doc_id, lang, source, n_bytes``; others pass through, best
-    without the text, which can be joined when the shards are written. Row counts of
-    shards differ by one at most. Nulls form steps of their own (no size counts as 0). Repeated rows
-    each get a slot, in any order among themselves. An empty table stays empty.
+    Needs the columns ``doc_id, lang, source, n_bytes``; others, the text too, pass through
+    a single shuffle. A run is a stretch of the curve with about ``run_bytes`` bytes, which one task puts in
+    order. Row counts of shards differ by one at most. Nulls form steps of their own (no size
+    counts as 0). Repeated rows each get a slot, in any order among themselves. An empty table stays empty.
     """
     most = 2**bits - 1
+    size = F.coalesce("n_bytes", F.lit(0))
     steps = [
         F.pmod(F.xxhash64("lang"), F.lit(most + 1)).cast("int"),
         F.pmod(F.xxhash64("source"), F.lit(most + 1)).cast("int"),
-        F.least(F.floor(F.log2(F.coalesce("n_bytes", F.lit(0)) + 1) * 0.75), F.lit(most)).cast("int"),
+        F.least(F.floor(F.log2(size + 1) * 0.75), F.lit(most)).cast("int"),
     ]
-    rows = docs.count()
-    # A cell may hold any share of the rows, so each is put in order in pieces of bounded size.
-    pieces = max(1, 4 * rows // RUN_ROWS)
     placed = docs.withColumn("cell", hilbert_index(steps, bits))
-    placed = placed.withColumn("piece", F.pmod(F.xxhash64("doc_id"), F.lit(pieces)))
-    sizes = placed.groupBy("cell", "piece").agg(F.count("*").alias("n"))
-    cells = sizes.groupBy("cell").agg(F.sum("n").alias("n"))
-    cells = cells.select("cell", (F.sum("n").over(Window.orderBy("cell")) - F.col("n")).alias("cell_start"))
-    piece_end = F.sum("n").over(Window.partitionBy("cell").orderBy("piece"))
-    starts = sizes.withColumn("piece_start", piece_end - F.col("n")).join(cells, "cell").drop("n")
-    within = F.row_number().over(Window.partitionBy("cell", "piece").orderBy("doc_id")) - 1
-    placed = placed.withColumn("within", within).join(starts, ["cell", "piece"])
-    placed = placed.withColumn("place", F.col("cell_start") + F.col("piece_start") + F.col("within"))
+    known = stored(placed.select("doc_id", "cell", (size + ROW_BYTES).cast("long").alias("bytes")), "cells")
+    # A cell may hold any share of the documents, so a large one is cut into pieces by the ids.
+    cells = known.groupBy("cell").agg((F.sum("bytes") / run_bytes + 1).cast("long").alias("pieces"))
+    piece = F.pmod(F.xxhash64("doc_id"), F.col("pieces"))
+    cells = stored(cells, "pieces")  # at most 8**bits rows
+    groups = known.join(F.broadcast(cells), "cell").groupBy("cell", piece.alias("piece"))
+    groups = groups.agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+    before = Window.orderBy("cell", "piece").rowsBetween(Window.unboundedPreceding, -1)  # a row per cell and per run at most
+    groups = groups.select(
+        "cell",
+        "piece",
+        F.floor(F.coalesce(F.sum("bytes").over(before), F.lit(0)) / run_bytes).cast("int").alias("run"),
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"),
+    )
+    groups = stored(groups.withColumn("start", F.min("start").over(Window.partitionBy("run"))), "runs")
+    placed = placed.join(F.broadcast(cells), "cell").withColumn("piece", piece).join(F.broadcast(groups), ["cell", "piece"])
+    within = F.row_number().over(Window.partitionBy("run").orderBy("cell", "piece", "doc_id")) - 1
+    placed = placed.withColumn("place", F.col("start") + within)
     # Shard s takes the places from ceil(s * rows / shards) up to the next shard's first.
+    rows = known.count()
     placed = placed.withColumn("shard", F.expr(f"int(place * {shards} div {max(rows, 1)})"))
     placed = placed.withColumn("slot", F.expr(f"place - (shard * {rows}L + {shards - 1}) div {shards}"))
-    return placed.drop("piece", "cell_start", "piece_start", "within", "place")
+    return placed.drop("pieces", "piece", "start", "place")
+
+
+def write_shards(docs: DataFrame, path: str, shards: int = 8, bits: int = 4, run_bytes: int = RUN_BYTES) -> DataFrame:
+    """Write whole documents as Parquet files under ``path`` and return them as read back.
+
+    Each shard is a folder with a file for each run, in the order of the slots. All columns are kept, and
+    ``n_bytes`` (of the text), ``cell``, ``run``, ``shard`` and ``slot`` are added.
+    """
+    sized = docs.withColumn("n_bytes", F.octet_length(F.coalesce("text", F.lit(""))))
+    placed = hilbert_shards(sized, shards, bits, run_bytes)
+    placed.sortWithinPartitions("shard", "run", "slot").write.partitionBy("shard", "run").parquet(path)
+    return docs.sparkSession.read.schema(placed.schema).parquet(path)

@@ -2,6 +2,7 @@
 
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -221,3 +222,20 @@ def test_hilbert_neighbours_and_even_shards(spark, docs, empty):
     assert len(found) == docs.count() and sizes["count"].max() - sizes["count"].min() <= 1
     assert (sizes["max"] + 1 == sizes["nunique"]).all() and (sizes["min"] == 0).all()
     assert sharding.hilbert_shards(empty.withColumn("n_bytes", F.octet_length("text"))).count() == 0
+
+
+def test_shards_hold_whole_documents_in_the_order_of_their_slots(spark, docs, empty):
+    path = fresh_folder(spark, "shards")
+    found = sharding.write_shards(docs, path, shards=3, run_bytes=2000)
+    assert sorted(map(repr, found.select(docs.columns).collect())) == sorted(map(repr, docs.collect()))
+    total, files = docs.count(), 0
+    for shard in range(3):
+        rows = []
+        for folder in sorted(Path(path, f"shard={shard}").iterdir(), key=lambda p: int(p.name.removeprefix("run="))):
+            (file,) = folder.glob("*.parquet")
+            rows += spark.read.parquet(str(file)).collect()
+            files += 1
+        assert [r.slot for r in rows] == list(range(-(-(shard + 1) * total // 3) - -(-shard * total // 3)))
+        assert [r.cell for r in rows] == sorted(r.cell for r in rows)
+    assert files > 3
+    assert sharding.write_shards(empty, path + "-empty").count() == 0
