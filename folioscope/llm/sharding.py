@@ -1,6 +1,6 @@
 """Shards laid out along a Hilbert curve through document metadata.
 
-Language, source and text size are each cut into a few steps. Documents in order
+Language, source and text size are each cut into a few steps that keep their order. Documents in order
 of their cell's place on the curve are then cut into runs of equal row counts, so
 that a file holds a compact block of cells and its column ranges prune well for
 filters on any of the dimensions.
@@ -57,6 +57,19 @@ def hilbert_index(steps: list[Column], bits: int) -> Column:
     return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), start, level, lambda state: state["index"])
 
 
+def ranked_step(docs: DataFrame, name: str, steps: int) -> Column:
+    """Step of a text column, from 1 to ``steps`` - 1 in the order of its values and with about equal row counts; 0 for null."""
+    counts = docs.filter(F.col(name).isNotNull()).groupBy(name).agg(F.count("*").alias("n"))
+    total = counts.agg(F.sum("n")).first()[0]
+    before = F.sum("n").over(Window.orderBy(name)) - F.col("n")  # a row per value
+    cut = counts.select(name, F.floor((before + F.col("n") / 2) * (steps - 1) / F.lit(total)).alias("step"))
+    lasts = {row.step: row.last for row in cut.groupBy("step").agg(F.max(name).alias("last")).collect()}
+    step = F.when(F.col(name).isNull(), 0)
+    for i in sorted(lasts):
+        step = step.when(F.col(name) <= lasts[i], int(i) + 1)
+    return step.otherwise(steps - 1).cast("int")
+
+
 def hilbert_shards(docs: DataFrame, shards: int = 8, bits: int = 4, run_bytes: int = RUN_BYTES) -> DataFrame:
     """Add ``cell``, ``run``, ``shard`` (0 to ``shards`` - 1) and ``slot`` (from 0) to each document.
 
@@ -68,8 +81,8 @@ def hilbert_shards(docs: DataFrame, shards: int = 8, bits: int = 4, run_bytes: i
     most = 2**bits - 1
     size = F.coalesce("n_bytes", F.lit(0))
     steps = [
-        F.pmod(F.xxhash64("lang"), F.lit(most + 1)).cast("int"),
-        F.pmod(F.xxhash64("source"), F.lit(most + 1)).cast("int"),
+        ranked_step(docs, "lang", most + 1),
+        ranked_step(docs, "source", most + 1),
         F.least(F.floor(F.log2(size + 1) * 0.75), F.lit(most)).cast("int"),
     ]
     placed = docs.withColumn("cell", hilbert_index(steps, bits))

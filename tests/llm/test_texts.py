@@ -239,3 +239,14 @@ def test_shards_hold_whole_documents_in_the_order_of_their_slots(spark, docs, em
         assert [r.cell for r in rows] == sorted(r.cell for r in rows)
     assert files > 3
     assert sharding.write_shards(empty, path + "-empty").count() == 0
+
+
+def test_steps_keep_the_order_of_values(spark):
+    from pyspark.sql import functions as F
+
+    values = [None, *[f"site{i:03}" for i in range(300)], *["site150"] * 100]
+    table = spark.createDataFrame([(v,) for v in values], "source string")
+    found = table.select("source", sharding.ranked_step(table, "source", 16).alias("step")).collect()
+    steps = [r.step for r in sorted(found, key=lambda r: r.source or "")]
+    assert steps == sorted(steps) and steps[:2] == [0, 1] and steps[-1] == 15
+    assert max(np.bincount([r.step for r in found if r.source != "site150"])) <= 2 * 400 / 15
