@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,51 +27,69 @@ from folioscope.llm.graph import components
 from folioscope.llm.tables import stored
 from folioscope.llm.text_hash import mix, shingle_sets
 
-BANDS, ROWS, BATCH = 24, 6, 24
-_FACTORS, _SHIFTS = np.random.default_rng(11).integers(1, 2**31, (2, BANDS * ROWS), dtype=np.uint32)
-_FACTORS = _FACTORS * np.uint32(2) + np.uint32(1)
+BATCH = 24
+#: Hashes of a signature, unless even bands of one row need more.
+MOST_HASHES = 192
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def band_plan(similarity: float, miss: float) -> tuple[int, int]:
+    """Bands and rows a band, so that a pair at the threshold shares no band with chance ``miss`` at most.
+
+    More rows give fewer false candidates but need more bands; the most that ``MOST_HASHES`` allow are taken.
+    """
+    if similarity >= 1:
+        return 1, BATCH
+    plans = [(math.ceil(math.log(miss) / math.log1p(-(similarity**rows))), rows) for rows in range(1, 13)]
+    return max((plan for plan in plans if plan[0] * plan[1] <= MOST_HASHES), key=lambda plan: plan[1], default=plans[0])
+
+
+@lru_cache(maxsize=4)
+def _hash_functions(hashes: int) -> tuple[np.ndarray, np.ndarray]:
+    factors, shifts = np.random.default_rng(11).integers(1, 2**31, (2, hashes), dtype=np.uint32)
+    return factors * np.uint32(2) + np.uint32(1), shifts
+
+
+def signature(shingles: np.ndarray, hashes: int) -> np.ndarray:
     """The smallest value of each hash function over a set of shingle hashes."""
+    factors, shifts = _hash_functions(hashes)
     low = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(BANDS * ROWS, 0xFFFFFFFF, np.uint32)
+    least = np.full(hashes, 0xFFFFFFFF, np.uint32)
     for i in range(0, len(low), 512):
-        np.minimum(least, (low[i : i + 512, None] * _FACTORS + _SHIFTS).min(axis=0), out=least)
+        np.minimum(least, (low[i : i + 512, None] * factors + shifts).min(axis=0), out=least)
     return least
 
 
-def signatures(docs: DataFrame, width: int = 5) -> DataFrame:
+def signatures(docs: DataFrame, n_bands: int, rows: int, width: int = 5) -> DataFrame:
     """``doc_id, n_shingles, set_id, bands, sketch`` of each document. Equal sets have equal ``set_id``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, names, bands, sketches = [], [], [], []
             for shingles in shingle_sets(batch.column(1), width):
-                found = signature(shingles)
-                keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-                for row in found.reshape(BANDS, ROWS).T:
+                found = signature(shingles, n_bands * rows)
+                keys = np.arange(1, n_bands + 1, dtype=np.uint64)
+                for row in found.reshape(n_bands, rows).T:
                     keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + row)
                 sizes.append(len(shingles))
                 names.append(xxhash.xxh3_128_digest(shingles.tobytes()))
                 bands.append(keys.view(np.int64))
                 sketches.append((found >> np.uint32(8)).astype(np.uint8).tobytes())
             flat = pa.array(np.concatenate(bands) if bands else np.zeros(0, np.int64))
-            lists = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, BANDS, dtype=np.int32), flat)
+            lists = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, n_bands, dtype=np.int32), flat)
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()), lists, pa.array(sketches, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "bands", "sketch"])
 
     return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, set_id binary, bands array<long>, sketch binary")
 
 
-def fewest_matches(similarity: float, miss: float) -> list[tuple[int, int]]:
+def fewest_matches(similarity: float, miss: float, hashes: int) -> list[tuple[int, int]]:
     """After each batch, the hashes compared and the fewest matches with which a pair stays.
 
     With an even prior, the similarity reaches the threshold with the probability
     that one more trial than hashes, each a match at the threshold, gives at most the matches seen.
     """
     bounds = []
-    for compared in range(BATCH, BANDS * ROWS + 1, BATCH):
+    for compared in range(BATCH, hashes + 1, BATCH):
         chance, matches = 0.0, -1
         while chance < miss:
             matches += 1
@@ -81,7 +100,7 @@ def fewest_matches(similarity: float, miss: float) -> list[tuple[int, int]]:
 
 def _confirmed(pairs: DataFrame, members: DataFrame, percent: int, miss: float, width: int) -> DataFrame:
     """The pairs ``a, b`` whose full sets are similar enough."""
-    bounds = fewest_matches(percent / 100, miss)
+    bounds = fewest_matches(percent / 100, miss, math.prod(band_plan(percent / 100, miss)))
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,7 +164,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, miss: float = 1e-6, widt
     than ``width`` words is one shingle. Rows that share an id are taken for copies
     of one document if their texts match, and are joined by their id if not.
     """
-    signed = stored(signatures(docs, width), "signatures")
+    signed = stored(signatures(docs, *band_plan(percent / 100, miss), width), "signatures")
     sets = signed.filter("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("first"), F.any_value("bands").alias("bands")
     )

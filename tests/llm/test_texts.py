@@ -133,6 +133,18 @@ def test_loose_copies_are_linked_only_where_similar(spark):
     assert [r.component_id for r in found.orderBy("doc_id").collect()] == root
 
 
+def test_pairs_at_the_threshold_share_a_band(spark):
+    for percent in (30, 50, 80, 85, 95):
+        bands, rows = near_duplicates.band_plan(percent / 100, 1e-6)
+        assert (1 - (percent / 100) ** rows) ** bands <= 1e-6
+    texts = []
+    for i in range(40):  # 64 of 128 shingles are shared
+        words = [f"w{i}-{k}" for k in range(132)]
+        texts += [" ".join(words[:100]), " ".join([*words[:68], *words[100:]])]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 50)
+    assert [r.component_id for r in found.orderBy("doc_id").collect()] == [i - i % 2 for i in range(80)]
+
+
 def test_components_of_chains_and_loops(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(50, 50), (60, 61), (61, 62), (62, 60), (99, 60)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
