@@ -10,10 +10,12 @@ from folioscope.llm import (
     language,
     near_duplicates,
     packing,
+    pieces,
     repeated_passages,
     secrets,
     sharding,
     similar_vectors,
+    source_audit,
     token_files,
     warc,
 )
@@ -101,3 +103,16 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
     return language.identify(docs, language.fit(docs.filter(~held_out))).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode all documents as pieces, turn the ids back into text and digest both."""
+    path = tokenizer_path("piece_bpe_32k.model")
+    found = pieces.decode_documents(pieces.encode_documents(read_table(spark, tables_dir, "documents"), path), path)
+    digests = [F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")]
+    return found.select("doc_id", F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"), *digests)
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the word use of all sources of each language."""
+    return source_audit.source_divergence(read_table(spark, tables_dir, "documents"))
