@@ -24,9 +24,9 @@ SPACE = "▁"
 #: Kinds of pieces and of models in a model file.
 NORMAL, BYTE, BYTE_PAIRS = 1, 6, 2
 #: Longest word that is remembered, and all remembered words together, in characters.
-WORD_CHARS, REMEMBERED_CHARS = 40, 6_000_000
+WORD_CHARS, REMEMBERED_CHARS = 40, 3_000_000
 #: Text that is cut into words and merged together, in characters.
-ROUND_CHARS = 1_000_000
+ROUND_CHARS = 400_000
 _CODES = 0x110000
 _NONE = np.iinfo(np.int64).max
 
