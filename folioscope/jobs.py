@@ -311,7 +311,7 @@ def sector_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
         _t(spark, tables_dir, "report_cells"), _t(spark, tables_dir, "portfolio_catalog")
     )
     result = history.store_upsert(stored, incoming, f"{root}/replaced")
-    history.export_wide(result, f"{root}/wide")
+    published.wide_histories(result, f"{root}/wide")
     return result.select("portfolio_code", "as_of", "series", "value")
 
 
@@ -479,7 +479,7 @@ def history_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         _t(spark, tables_dir, "report_cells"), _t(spark, tables_dir, "portfolio_catalog")
     )
     result = history.store_upsert(_t(spark, tables_dir, "history_points"), incoming, f"{root}/replaced")
-    history.export_wide(result, f"{root}/wide")
+    published.wide_histories(result, f"{root}/wide")
     return result
 
 
@@ -515,21 +515,12 @@ def _landed_tables(spark: SparkSession, tables_dir: str) -> reports.LandedTables
 def portfolio_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every report of the standard portfolios and update their histories;
     returns ``(report, portfolio_code, n_rows)`` of the written reports."""
-    root = fresh_folder(spark, "portfolio_reports")
-    t = _landed_tables(spark, tables_dir)
-    counts = reports.write_reports(reports.standard_reports(t), f"{root}/reports")
-    standard = t.scoped(t.portfolio_catalog.filter(F.col("kind") == "standard"))
-    reports.update_histories(standard, f"{root}/history")
-    return counts
+    return reports.build_reports(_landed_tables(spark, tables_dir), "standard", fresh_folder(spark, "portfolio_reports"))
 
 
 def total_portfolio_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the reduced report set of the total portfolios and update their histories."""
-    root = fresh_folder(spark, "total_portfolio_reports")
-    t = _landed_tables(spark, tables_dir)
-    counts = reports.write_reports(reports.total_reports(t), f"{root}/reports")
-    reports.update_histories(t.scoped(t.portfolio_catalog.filter(F.col("kind") == "total")), f"{root}/history")
-    return counts
+    return reports.build_reports(_landed_tables(spark, tables_dir), "total", fresh_folder(spark, "total_portfolio_reports"))
 
 
 def dashboard_compile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,15 +21,15 @@ from folioscope.functions.percent import pct_decimal, to_double
 from folioscope.operators.holdings import _clean_specific
 from folioscope.operators.summary import (
     SECTOR_POSITIONING,
-    STYLES,
     sector_active_exposure,
     style_snapshot,
 )
 from folioscope.sources.landed import latest_export, report_lines
-from folioscope.sources.sinks import CSV_OPTIONS, read_history, write_history
+from folioscope.sources.sinks import read_history, write_history
 
 STYLE = "style"
 SECTOR = "sector"
+SNAPSHOT_KEYS = ("portfolio_code", "history", "as_of")
 POINT_COLUMNS = ("portfolio_code", "history", "as_of", "series", "value")
 
 DEFAULT_START = "2023-01-31"
@@ -60,7 +60,7 @@ def incoming_sector(report_cells: DataFrame, portfolio_catalog: DataFrame) -> Da
     )
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, keys=("portfolio_code", "history", "as_of")) -> DataFrame:
+def upsert(stored: DataFrame, incoming: DataFrame, keys=SNAPSHOT_KEYS) -> DataFrame:
     """Stored points of untouched dates, unchanged with their repeats, plus every
     incoming point. The anti-join is on the whole date, never on the series."""
     keys = list(keys)
@@ -71,23 +71,22 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys=("portfolio_code", "hist
 
 
 def store_upsert(stored: DataFrame, incoming: DataFrame, path: str) -> DataFrame:
-    """Write the incoming points under ``path``, one partition per replaced
-    (portfolio, history, date), and return the stored history with them applied.
+    """Write the incoming points under ``path`` and return the stored history with them applied.
 
-    Stored points are not copied: ``path`` holds replaced dates only, and a later
-    snapshot of a date overwrites that date's partition alone.
+    Stored points are not copied: ``path`` holds replaced dates only, in a folder per date. A later
+    snapshot replaces a portfolio's date alone, and all replaced dates change at once.
     """
-    spark = stored.sparkSession
-    write_history(incoming.withColumn("written_at", F.current_timestamp()), path, ("portfolio_code", "history", "as_of"))
-    return upsert(stored, read_history(spark, path))
+    write_history(incoming.withColumn("written_at", F.current_timestamp()), path, SNAPSHOT_KEYS, ("as_of",))
+    return upsert(stored, read_history(stored.sparkSession, path, SNAPSHOT_KEYS))
 
 
 def store_rebuilt(points: DataFrame, history: str, path: str) -> DataFrame:
     """Replace the whole stored history of every portfolio in ``points`` under ``path``
     and return what is stored."""
     points = points.select("*", F.lit(history).alias("history"), F.current_timestamp().alias("written_at"))
-    write_history(points, path, ("history", "portfolio_code"))
-    stored = read_history(points.sparkSession, path).filter(F.col("history") == history)
+    keys = ("history", "portfolio_code")
+    write_history(points, path, keys, ("history",))
+    stored = read_history(points.sparkSession, path, keys).filter(F.col("history") == history)
     return stored.select("portfolio_code", "as_of", "series", "value")
 
 
@@ -153,15 +152,6 @@ def refresh_preview(
     return changes.select(*key, "series", "change", "stored_value", "incoming_value")
 
 
-def wide_history(points: DataFrame, series_names: list[str] | None = None) -> DataFrame:
-    """Export layout: one row per portfolio, history and date, one column per series,
-    sorted by date. Pass ``series_names`` to fix the columns (and skip a pass over
-    the data to find them)."""
-    g = points.groupBy("portfolio_code", "history", "as_of")
-    wide = g.pivot("series", series_names).agg(F.first("value"))
-    return wide.orderBy("portfolio_code", "history", "as_of")
-
-
 def month_end_frame(spark: SparkSession, start, end) -> DataFrame:
     """One row per month-end of the range; bounded by the range, so it broadcasts."""
     one = spark.range(1).select(F.explode(month_ends_between(_date(start), _date(end))).alias("as_of"))
@@ -239,12 +229,3 @@ def history_patch(
     )
     kept = stored_points(history_points, SECTOR).filter(is_code & ~is_day)
     return kept.select("portfolio_code", "as_of", "series", "value").unionByName(patch)
-
-
-def export_wide(points: DataFrame, path: str) -> None:
-    """Write each history in its export layout: CSV per history and portfolio, one row
-    per date and one column per series, sorted by date."""
-    style = wide_history(points.filter(F.col("history") == STYLE), list(STYLES))
-    style.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("history", "portfolio_code").csv(path)
-    sector = wide_history(points.filter(F.col("history") == SECTOR))
-    sector.write.mode("append").options(**CSV_OPTIONS).partitionBy("history", "portfolio_code").csv(path)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folioscope.functions.percent import pct, pct_decimal, to_double
-from folioscope.sources.landed import distinct_lines, latest_export, report_lines, winning_files
+from folioscope.sources.landed import latest_export, report_lines
 
 SPECIFIC = "specific"
 TOP_BOTTOM = "factors_top_bottom_by_factor"
@@ -137,23 +137,15 @@ def _zero_sum(c: Column) -> Column:
 
 
 def stock_selection(holding_rows: DataFrame) -> DataFrame:
-    """Stock-specific return per portfolio, date and sector, split by holding status.
-
-    Lines are summed per export file first (map-side partial aggregation),
-    and only then is the winning file kept, so the shuffle carries one row per
-    file and sector rather than every line. The winner is decided over all of
-    the export's lines, before any line is filtered out.
-    """
-    specific = report_lines(holding_rows, SPECIFIC)
-    lines = _named_lines(distinct_lines(specific)).select(
+    """Stock-specific return per portfolio, date and sector, split by holding status."""
+    lines = _clean_specific(holding_rows).select(
         "portfolio_code",
         "as_of",
-        "source_file",
-        F.coalesce(F.col("gics_sector_name"), F.lit(CASH_SECTOR)).alias("gics_sector_name"),
+        "gics_sector_name",
         status_of(F.col("periods_in_portfolio"), F.col("periods_in_benchmark")).alias("status"),
         pct_decimal("cum_specific").alias("x"),
     )
-    per_file = lines.groupBy("portfolio_code", "as_of", "source_file", "gics_sector_name").agg(
+    sums = lines.groupBy("portfolio_code", "as_of", "gics_sector_name").agg(
         *[
             _zero_sum(F.when(F.col("status") == s, F.col("x"))).alias(n)
             for s, n in (
@@ -163,10 +155,7 @@ def stock_selection(holding_rows: DataFrame) -> DataFrame:
             )
         ]
     )
-    won = per_file.join(
-        winning_files(specific), ["portfolio_code", "as_of", "source_file"], "left_semi"
-    )
-    return won.select(
+    return sums.select(
         "portfolio_code",
         "as_of",
         "gics_sector_name",

@@ -5,18 +5,24 @@ Standard portfolios get the full set; total portfolios a reduced one (style
 history, asset exposures, sector positioning and their indicator row).
 Excluded portfolios are left out of the portfolio reports but not of the
 country comparison, which has its own membership rule.
+
+All reports read one shared layer: the landed lines that count, chosen and freed of
+repeats once and written by report, so that a report scans its own lines only.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from folioscope.operators import attribution, geography, history, holdings, summary, timeseries
-from folioscope.sources.sinks import CSV_OPTIONS
+from folioscope.plans.steps import Steps
+from folioscope.sources.landed import settled
+from folioscope.sources.sinks import write_csv_by, written_lines
+from folioscope.sources.tables import LANDED_TABLES
 
 
 @dataclass(frozen=True)
@@ -64,6 +70,23 @@ class LandedTables:
         )
 
 
+    def settled(self, path: str, steps: Steps) -> "LandedTables":
+        """The same tables with the lines that count only, written under ``path`` once for
+        all reports. A build that goes on after a stop reads what is there."""
+        tables = {name: getattr(self, name) for name in LANDED_TABLES}
+
+        def write(name: str) -> None:
+            lines = settled(tables[name])
+            by_report = ["report"] if "report" in lines.columns else []
+            clustered = lines.hint("rebalance", *map(F.col, by_report))
+            clustered.write.mode("overwrite").partitionBy(*by_report).parquet(f"{path}/{name}")
+
+        steps.run({f"settle {name}": partial(write, name) for name in tables})
+        spark = self.report_cells.sparkSession
+        read = {name: spark.read.schema(settled(df).schema).parquet(f"{path}/{name}") for name, df in tables.items()}
+        return replace(self, **read)
+
+
 def _portfolios(catalog: DataFrame, kind: str) -> DataFrame:
     return catalog.filter((F.col("kind") == kind) & ~F.col("excluded"))
 
@@ -113,28 +136,17 @@ def total_reports(t: LandedTables) -> dict[str, DataFrame]:
     }
 
 
-def write_reports(reports: dict[str, DataFrame], path: str) -> DataFrame:
-    """Write each report as CSV with a header line under ``<path>/<report>/``, one
+def write_reports(reports: dict[str, DataFrame], path: str, steps: Steps) -> DataFrame:
+    """Write each report as CSV with a header line under ``<path>/report=<report>/``, one
     folder per portfolio, and return ``(report, portfolio_code, n_rows)`` read back."""
-    spark = next(iter(reports.values())).sparkSession
-    counts = None
-    for name, df in reports.items():
-        out = f"{path}/{name}"
+
+    def write(name: str) -> None:
         # Clustered on the folder key, so that a portfolio gets few files, not one per task.
-        clustered = df.hint("rebalance", F.col("portfolio_code"))
-        clustered.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("portfolio_code").csv(out)
-        schema = StructType(
-            [f for f in df.schema.fields if f.name != "portfolio_code"]
-            + [StructField("portfolio_code", StringType())]
-        )
-        back = (
-            spark.read.options(**CSV_OPTIONS).schema(schema).csv(out)
-            .groupBy("portfolio_code")
-            .agg(F.count("*").alias("n_rows"))
-            .select(F.lit(name).alias("report"), F.col("portfolio_code").cast("string"), "n_rows")
-        )
-        counts = back if counts is None else counts.unionByName(back)
-    return counts
+        clustered = reports[name].hint("rebalance", F.col("portfolio_code"))
+        write_csv_by(clustered, f"{path}/report={name}", ["portfolio_code"])
+
+    steps.run({f"write {name}": partial(write, name) for name in reports})
+    return written_lines(next(iter(reports.values())).sparkSession, path, ["report", "portfolio_code"])
 
 
 def update_histories(t: LandedTables, store: str) -> DataFrame:
@@ -145,6 +157,20 @@ def update_histories(t: LandedTables, store: str) -> DataFrame:
     return history.store_upsert(t.history_points, incoming, store)
 
 
+def build_reports(t: LandedTables, kind: str, root: str) -> DataFrame:
+    """Write all reports of the portfolios of one kind and update their histories under ``root``.
+
+    Called again with the ``root`` of a build that stopped, it goes on with the steps that are missing.
+    Returns ``(report, portfolio_code, n_rows)`` of all written reports.
+    """
+    steps = Steps(t.report_cells.sparkSession, root)
+    lines = t.scoped(t.portfolio_catalog.filter(F.col("kind") == kind)).settled(f"{root}/lines", steps)
+    reports = standard_reports(lines) if kind == "standard" else total_reports(lines)
+    counts = write_reports(reports, f"{root}/reports", steps)
+    steps.run({"update histories": lambda: update_histories(lines, f"{root}/history")})
+    return counts
+
+
 def country_tables(t: LandedTables, benchmark_groups, country_codes, region_order, current, prior) -> DataFrame:
     """The country comparison of every benchmark group for two dates."""
     return geography.country_comparison(

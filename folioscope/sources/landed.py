@@ -9,6 +9,10 @@ The winner is chosen by aggregating the keys alone (partial aggregation, one
 row per file) and semi-joining back, never by a window over the portfolio
 key: one portfolio may hold a large share of all lines, and a window would put
 every line of it into one task.
+
+A build that reads the same lines for many reports settles them once: ``settled`` gives the
+lines that count without the columns that tell landings apart. A table
+without ``source_file`` is such a table, and the functions here return it as it is.
 """
 
 from __future__ import annotations
@@ -33,6 +37,16 @@ def winning_files(df: DataFrame, keys: Sequence[str] = EXPORT_KEYS) -> DataFrame
     return df.groupBy(*k).agg(F.max("source_file").alias("source_file"))
 
 
+def is_settled(df: DataFrame) -> bool:
+    """Whether ``df`` has only lines that count, each once."""
+    return "source_file" not in df.columns
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """The lines that count, without the columns that tell landings apart."""
+    return latest_export(df).drop("source_file", "loaded_at", "load_id")
+
+
 def distinct_lines(df: DataFrame) -> DataFrame:
     """Each landed line (``source_file``, ``row_no``) once.
 
@@ -42,6 +56,8 @@ def distinct_lines(df: DataFrame) -> DataFrame:
     them represents the line. One aggregate per column lets the optimizer
     drop the columns a caller never uses, so they are not even read.
     """
+    if is_settled(df):
+        return df
     others = [c for c in df.columns if c not in LINE_KEYS]
     keyed = df.groupBy(*LINE_KEYS).agg(*[F.any_value(c).alias(c) for c in others])
     return keyed.select(*df.columns)
@@ -53,6 +69,8 @@ def winning_lines(df: DataFrame, keys: Sequence[str] = EXPORT_KEYS) -> DataFrame
     Callers that keep few lines filter these and call ``distinct_lines`` last, so
     that only the kept lines are shuffled. The winner is chosen over all lines.
     """
+    if is_settled(df):
+        return df
     k = export_keys(df, keys)
     return df.join(winning_files(df, k), [*k, "source_file"], "left_semi")
 

@@ -8,6 +8,7 @@ the caller sees exactly the stored rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from folioscope.sources.versions import VersionedTable
+
 # CSV options that round-trip any text: quotes doubled inside quoted fields,
 # white space kept, nulls written as empty fields and empty text as "".
 CSV_OPTIONS = {
@@ -43,6 +46,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
+def written_lines(spark: SparkSession, path: str, folders: Sequence[str]) -> DataFrame:
+    """``n_rows`` below the header lines of all delimited files under ``path``, whatever their
+    columns, for each combination of the folder names ``folders``."""
+    # Records are counted, not parsed into columns, so one reader serves tables of any width.
+    schema = StructType([StructField(name, StringType()) for name in ("first_field", *folders)])
+    return read_csv(spark, path, schema).groupBy(*folders).agg(F.count("*").alias("n_rows"))
+
+
 STOCK_SELECTION_SCHEMA = StructType(
     [
         StructField("as_of", DateType()),
@@ -170,24 +181,18 @@ HISTORY_SCHEMA = StructType(
 )
 
 
-def write_history(points: DataFrame, path: str, partition_by=("portfolio_code", "as_of")) -> None:
-    """Write history points partitioned by portfolio and date, replacing only the
-    partitions present in ``points`` (dynamic partition overwrite).
-
-    Rows are first clustered on the partition columns so that each partition
-    folder receives one file rather than one per task.
-    """
-    cols = [f.name for f in HISTORY_SCHEMA.fields if f.name not in partition_by]
-    cols = [c for c in cols if c in points.columns]
-    (
-        points.select(*cols, *partition_by)
-        .repartition(*partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
-def read_history(spark: SparkSession, path: str, schema: StructType = HISTORY_SCHEMA) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+def write_history(
+    points: DataFrame,
+    path: str,
+    keys: Sequence[str] = ("portfolio_code", "as_of"),
+    partition_by: Sequence[str] | None = None,
+) -> None:
+    """Write history points, replacing only the parts (by default a portfolio's date)
+    that occur in ``points``. All of them appear at once, when the write is complete."""
+    columns = [c for c in HISTORY_SCHEMA.names if c in points.columns]
+    VersionedTable(points.sparkSession, path, keys).replace(points.select(*columns), partition_by or keys)
+
+
+def read_history(spark: SparkSession, path: str, keys: Sequence[str] = ("portfolio_code", "as_of")) -> DataFrame:
+    """The stored points as of the last complete write; ``keys`` as they were written."""
+    return VersionedTable(spark, path, keys).read(HISTORY_SCHEMA)

@@ -3,11 +3,14 @@ month-end calendar."""
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from folioscope.operators import history, timeseries
 from folioscope.sources.sinks import read_history, write_history
 from folioscope.sources.tables import fresh_folder
+from folioscope.sources.versions import VersionedTable
 
 POINTS = "portfolio_code string, history string, as_of date, series string, value double, written_at timestamp"
 T = dt.datetime(2025, 1, 1)
@@ -58,6 +61,19 @@ def test_store_replaces_only_incoming_partitions(spark):
     ]
 
 
+def test_a_write_that_stops_leaves_the_history_whole(spark):
+    path = fresh_folder(spark, "test-history")
+    write_history(stored(spark), path)
+    broken = stored(spark).withColumn("value", F.when(F.col("portfolio_code") == "P2", F.raise_error(F.lit("stop"))).otherwise(0.0))
+    with pytest.raises(PySparkException):
+        write_history(broken.repartition("portfolio_code"), path)
+    table = VersionedTable(spark, path, ("portfolio_code", "as_of"))
+    unpublished = table.begin()
+    stored(spark).withColumn("value", F.lit(7.0)).write.partitionBy("portfolio_code", "as_of").parquet(unpublished.rows)
+    assert read_history(spark, path).exceptAll(stored(spark).select(*read_history(spark, path).columns)).count() == 0
+    assert read_history(spark, path).count() == 5
+
+
 def test_history_refresh_rerun_is_unchanged(spark, sf001):
     cells = spark.read.parquet(f"{sf001}/report_cells.parquet")
     cat = spark.read.parquet(f"{sf001}/portfolio_catalog.parquet")

@@ -258,6 +258,29 @@ def test_landing_takes_any_date_and_late_files(spark):
     assert landed == {dt.date(2025, 7, 31): ["5"], dt.date(2031, 1, 15): ["2"]}
 
 
+def test_only_changed_files_are_parsed_again(spark):
+    reports = [(name.lower(), name, "RISK", None, None, None, None, [_sub(0)]) for name in ("Rep", "Other", "Late")]
+    cat = _catalog(spark, reports)
+
+    def path(name):
+        return f"/drop/exports/20240331/20240331_PX01 RISK/20240331_PX01_{name}#1.csv"
+
+    early, later = dt.datetime(2024, 4, 2), dt.datetime(2024, 4, 3)
+    folder = LandingFolder(fresh_folder(spark, "test-landing"))
+    first = [(path("Rep"), 3, early, "A\r\n1\r\n"), (path("Other"), 3, early, "A\r\n2\r\n")]
+    land_exports(spark, cat, spark.createDataFrame(first, FILES), folder)
+    # The same path with new content and a later time; the neighbour's text would show if it were read again.
+    second = [(path("Rep"), 3, later, "A\r\n5\r\n"), (path("Other"), 3, early, "A\r\nunread\r\n"), (path("Late"), 3, later, "A\r\n7\r\n")]
+    landed = land_exports(spark, cat, spark.createDataFrame(second, FILES), folder)
+    assert sorted(r.report for r in landed.collect()) == ["late", "rep"]
+    assert {r.report: r.cells for r in read_lines(spark, folder).collect()} == {"rep": ["5"], "other": ["2"], "late": ["7"]}
+    assert read_missing(spark, folder).count() == 0
+    # A deleted file leaves a missing export and no lines.
+    land_exports(spark, cat, spark.createDataFrame(second[1:], FILES), folder)
+    assert sorted(r.report for r in read_lines(spark, folder).collect()) == ["late", "other"]
+    assert [r.report for r in read_missing(spark, folder).collect()] == ["rep"]
+
+
 def test_quoted_fields_of_any_length_and_place(spark):
     long = "a,b" * 40_000
     lines = ['A,B', 'x "p,q" y,1', f'"{long}",2', '"say ""hi, you""",3', '",",""', "4,"]
