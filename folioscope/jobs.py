@@ -261,17 +261,20 @@ def region_display_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return geography.country_comparison(
-        *_geo(spark, tables_dir), _t(spark, tables_dir, "region_order")
-    )
+def _compared(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataFrame, ...]:
+    """What the comparison of the default dates reads. The two dates' exports are
+    picked from the landed lines once and kept under ``root``."""
+    catalog, groups, nodes, codes = _geo(spark, tables_dir)
+    exports = geography.country_exports(nodes.filter(F.col("as_of").isin(*geography.default_dates())))
+    exports.write.parquet(f"{root}/country_exports")
+    return catalog, groups, spark.read.schema(exports.schema).parquet(f"{root}/country_exports"), codes
 
 
 def country_table_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the comparison tables of the default reporting date, one per benchmark, and
     return their rows with the name of each table."""
     root = fresh_folder(spark, "country_tables")
-    comparison = _comparison(spark, tables_dir)
+    comparison = geography.country_comparison(*_compared(spark, tables_dir, root), _t(spark, tables_dir, "region_order"))
     day = geography.DEFAULT_CURRENT
     written = sinks.country_tables(comparison, f"{root}/as_of={day}")
     sinks.record_run(spark, root, day)
@@ -282,15 +285,22 @@ def country_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one comparison table per benchmark, the members left out for want of an
     export, and the reporting date; returns the written rows."""
     root = fresh_folder(spark, "country_comparison")
-    catalog, groups, nodes, _ = _geo(spark, tables_dir)
-    missing = geography.missing_members(catalog, groups, nodes)
-    missing.write.options(**sinks.CSV_OPTIONS).csv(f"{root}/missing")
-    comparison = _comparison(spark, tables_dir)
+    tables = _compared(spark, tables_dir, root)
+    geography.missing_members(*tables[:3]).write.options(**sinks.CSV_OPTIONS).csv(f"{root}/missing")
+    comparison = geography.country_comparison(*tables, _t(spark, tables_dir, "region_order"))
     written = sinks.country_tables(comparison, f"{root}/country")
     sinks.record_run(spark, root, geography.DEFAULT_CURRENT)
     return written.select(*comparison.columns)
 
 
+def country_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the comparison as one sheet per benchmark, with the columns of its members."""
+    root = fresh_folder(spark, "country_sheets")
+    tables = _compared(spark, tables_dir, root)
+    comparison = geography.country_comparison(*tables, _t(spark, tables_dir, "region_order"))
+    return published.country_sheets(comparison, tables[0], f"{root}/sheets")
+
+
 # Histories ------------------------------------------------------------------------------
 
 
@@ -465,7 +475,7 @@ def summary_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.summary_sink(
         kpi_union(spark, tables_dir),
         beta_summary(spark, tables_dir),
-        _comparison(spark, tables_dir),
+        geography.country_comparison(*_compared(spark, tables_dir, path), _t(spark, tables_dir, "region_order")),
         path,
         geography.DEFAULT_CURRENT,
     )

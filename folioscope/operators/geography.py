@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from folioscope.functions.percent import pct_decimal, to_double
 from folioscope.sources.dimensions import country_dimension
-from folioscope.sources.landed import latest_export
 
 # Region paths of the hierarchy: '/' or '/' followed by ASCII letters and spaces.
 REGION_PATH = r"^/[A-Za-z ]+$"
@@ -31,17 +30,40 @@ DEFAULT_CURRENT = "2025-03-31"
 DEFAULT_PRIOR = "2024-12-31"
 
 
+def default_dates() -> tuple[Column, Column]:
+    """The current and the prior date of the comparison unless others are given."""
+    return _date(DEFAULT_CURRENT), _date(DEFAULT_PRIOR)
+
+
 def _date(d: str | dt.date) -> Column:
     return F.lit(d).cast("date") if isinstance(d, str) else F.lit(d)
 
 
-def _hierarchy_exact(country_nodes: DataFrame) -> DataFrame:
-    lines = latest_export(country_nodes, ("portfolio_code", "as_of"))
-    first = lines.groupBy("portfolio_code", "as_of").agg(F.min("row_no").alias("row_no"))
-    lines = lines.join(first, ["portfolio_code", "as_of", "row_no"], "left_anti")
+def country_exports(country_nodes: DataFrame) -> DataFrame:
+    """``portfolio_code, as_of, lines``: the winning export of every portfolio and date with
+    its region and country lines, from one pass over the landed lines.
+
+    The lines of an export at these levels are bounded by the country dimension, so
+    they are gathered per file before the winner is known. The export's first line is left out.
+    A table that already has ``lines`` is returned as it is.
+    """
+    if "lines" in country_nodes.columns:
+        return country_nodes
     parent = F.col("parent_node")
-    lines = lines.filter((parent == "/") | parent.rlike(REGION_PATH))
-    region = F.replace(parent, F.lit("/"), F.lit(""))
+    line = F.struct("row_no", "parent_node", "asset_id", "weight", "active_weight")
+    files = country_nodes.groupBy("portfolio_code", "as_of", "source_file").agg(
+        F.min("row_no").alias("first"),
+        # A line may be landed twice; its copies are equal.
+        F.collect_set(F.when((parent == "/") | parent.rlike(REGION_PATH), line)).alias("lines"),
+    )
+    won = files.groupBy("portfolio_code", "as_of").agg(F.max_by(F.struct("first", "lines"), "source_file").alias("won"))
+    later = F.filter("won.lines", lambda line: line["row_no"] > F.col("won.first"))
+    return won.select("portfolio_code", "as_of", later.alias("lines"))
+
+
+def _hierarchy_exact(country_nodes: DataFrame) -> DataFrame:
+    lines = country_exports(country_nodes).select("portfolio_code", "as_of", F.inline("lines"))
+    region = F.replace(F.col("parent_node"), F.lit("/"), F.lit(""))
     return lines.select(
         "portfolio_code",
         "as_of",

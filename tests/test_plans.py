@@ -54,3 +54,7 @@ def test_each_export_is_parsed_once(spark, sf001, name):
     # a second copy in the plan would mean the whole parse runs twice.
     plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_replace(content") == 1
+
+
+def test_country_lines_are_scanned_once(spark, sf001):
+    assert plan_text(jobs.hierarchy_regions(spark, sf001)).count("FileScan parquet") == 1

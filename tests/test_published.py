@@ -93,6 +93,35 @@ def test_country_tables_hold_the_comparison(spark, sf001):
     assert rows.exceptAll(comparison).count() == 0 and comparison.exceptAll(rows).count() == 0
 
 
+def test_country_sheets_have_two_columns_per_member(spark):
+    rows = [
+        ("A/B", code, "Europe", country, total, order, weight, change)
+        for order, country, total in ((1, "Europe", True), (2, "France", False))
+        for code, weight, change in (("P1", 0.1 * order, 0.0), ("P2", -0.2, 0.3), ("P3", 1e-7, -1.5))
+    ]
+    comparison = spark.createDataFrame(
+        rows,
+        "benchmark string, portfolio_code string, region string, country string, is_total boolean, row_order int, "
+        "active_weight double, change double",
+    )
+    catalog = spark.createDataFrame([("P1", 'Beta, "x"'), ("P2", "Alpha"), ("P3", "Alpha")], "portfolio_code string, portfolio_name string")
+    found = published.country_sheets(comparison, catalog, fresh_folder(spark, "sheets")).orderBy("row_order").collect()
+    headers = ["Alpha", "Alpha", "Alpha Change", "Alpha Change", 'Beta, "x"', 'Beta, "x" Change']
+    codes = ["P2", "P3", "P2", "P3", "P1", "P1"]
+    assert [tuple(row) for row in found] == [
+        ("Country_A_B", "A/B", 1, "Europe", "Europe", True, headers, codes, [-0.2, 1e-7, 0.3, -1.5, 0.1, 0.0]),
+        ("Country_A_B", "A/B", 2, "Europe", "France", False, headers, codes, [-0.2, 1e-7, 0.3, -1.5, 0.2, 0.0]),
+    ]
+
+
+def test_country_sheets_show_every_number_of_the_comparison(spark, odd):
+    sheets = jobs.country_sheets(spark, odd)
+    cells = sheets.select("benchmark", "row_order", F.explode(F.arrays_zip("portfolio_codes", "headers", "values")).alias("c"))
+    got = sorted((r.benchmark, r.row_order, r.c.portfolio_codes, r.c["values"]) for r in cells.collect())
+    comparison = jobs.country_comparison(spark, odd).collect()
+    assert got == sorted((r.benchmark, r.row_order, r.portfolio_code, v) for r in comparison for v in (r.active_weight, r.change))
+
+
 def test_malformed_lines_stand_in_their_files(spark, sf001):
     found = jobs.quarantine_lines(spark, sf001).collect()
     files = {r.path: r.content for r in spark.read.parquet(f"{sf001}/export_files.parquet").collect()}
