@@ -11,8 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from folioscope.operators import attribution, audit, comparisons, geography, history, holdings, summary, timeseries
-from folioscope.plans import drop_folder, published, reports, run
+from folioscope.operators import (
+    attribution,
+    audit,
+    comparisons,
+    geography,
+    history,
+    holdings,
+    summary,
+    timeseries,
+    unreadable,
+)
+from folioscope.plans import drop_folder, publication, published, reports, run
 from folioscope.sources import dimensions, exports, landing, sinks
 from folioscope.sources.landed import latest_export, report_lines
 from folioscope.sources.tables import fresh_folder, read_table
@@ -375,6 +385,15 @@ def landed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.landed_gaps(_landed(spark, tables_dir), _t(spark, tables_dir, "portfolio_catalog"))
 
 
+def unreadable_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the landed values that the reports can't read as a table of their own."""
+    path = fresh_folder(spark, "unreadable")
+    names = ("holding_rows", "factor_rows", "country_nodes", "report_cells")
+    found = unreadable.unreadable_values(*(_t(spark, tables_dir, n) for n in names))
+    found.write.partitionBy("report").parquet(path)
+    return spark.read.schema(found.schema).parquet(path).select(*found.columns)
+
+
 def clean_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.clean_headers(_t(spark, tables_dir, "report_cells"))
 
@@ -544,6 +563,15 @@ def dashboard_compile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the default reporting date for every portfolio and list the written tables."""
+    return publication.publish_date(
+        _landed_tables(spark, tables_dir),
+        *(_t(spark, tables_dir, n) for n in ("export_files", "benchmark_groups", "country_codes", "region_order")),
+        fresh_folder(spark, "publication"),
+    )
+
+
 def reporting_date_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land, build, update and publish the default reporting date from the drop folder."""
     return run.reporting_date_run(

@@ -60,18 +60,6 @@ def _sheet(report_cells: DataFrame, report: str) -> DataFrame:
     return well_formed(latest_export(report_lines(report_cells, report)))
 
 
-def risk_sheet(report_cells: DataFrame) -> DataFrame:
-    """The risk summary sheet unchanged; headers and cells as JSON text, so that a
-    sheet of any width fits one delimited file."""
-    return _sheet(report_cells, PORT_SUM).select(
-        "portfolio_code",
-        "as_of",
-        "row_no",
-        F.to_json("headers").alias("headers"),
-        F.to_json("cells").alias("cells"),
-    )
-
-
 def _summary_values(report_cells: DataFrame) -> DataFrame:
     firsts = _sheet(report_cells, PORT_SUM).groupBy("portfolio_code", "as_of").agg(
         *[_first_value(label).alias(name) for name, label, _ in SUMMARY_METRICS]

@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioscope.operators import attribution, geography, history, holdings, summary, timeseries
+from folioscope.plans import published
 from folioscope.plans.steps import Steps
 from folioscope.sources.landed import settled
+from folioscope.sources.sheets import sheet_sizes
 from folioscope.sources.sinks import write_csv_by, written_lines
 from folioscope.sources.tables import LANDED_TABLES
 
@@ -102,7 +104,6 @@ def standard_reports(t: LandedTables) -> dict[str, DataFrame]:
         "factors_return_decomp_by_factor_single": timeseries.fytd_contribution(s.report_cells),
         "factors_risk": timeseries.risk_decomposition(s.report_cells),
         "factors_risk_single": timeseries.latest_risk(s.report_cells),
-        "port_sum": summary.risk_sheet(s.report_cells),
         "risk_summary": attribution.risk_summary(s.report_cells),
         "industry_attribution": attribution.industry_attribution(s.factor_rows),
         "style_attribution": attribution.style_attribution(s.factor_rows),
@@ -131,7 +132,6 @@ def total_reports(t: LandedTables) -> dict[str, DataFrame]:
         "facs_final": history.style_history_upsert(s.report_cells, s.history_points),
         "facs": summary.asset_exposures(s.report_cells.filter(F.col("report") == summary.FACS)),
         "sector_positioning": summary.sector_positioning(s.report_cells),
-        "port_sum": summary.risk_sheet(s.report_cells),
         "fill_in": summary.total_portfolio_kpis(s.report_cells, s.portfolio_catalog),
     }
 
@@ -167,8 +167,14 @@ def build_reports(t: LandedTables, kind: str, root: str) -> DataFrame:
     lines = t.scoped(t.portfolio_catalog.filter(F.col("kind") == kind)).settled(f"{root}/lines", steps)
     reports = standard_reports(lines) if kind == "standard" else total_reports(lines)
     counts = write_reports(reports, f"{root}/reports", steps)
-    steps.run({"update histories": lambda: update_histories(lines, f"{root}/history")})
-    return counts
+    steps.run(
+        {
+            "update histories": partial(update_histories, lines, f"{root}/history"),
+            "publish risk sheets": partial(published.risk_sheets, lines.report_cells, t.portfolio_catalog, f"{root}/port_sum"),
+        }
+    )
+    sheets = sheet_sizes(steps.spark, f"{root}/port_sum/sheets", ["portfolio_code"])
+    return counts.unionByName(sheets.withColumn("report", F.lit("port_sum")))
 
 
 def country_tables(t: LandedTables, benchmark_groups, country_codes, region_order, current, prior) -> DataFrame:

@@ -270,6 +270,12 @@ def _let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+def header_fields(content: Column, skiprows: Column) -> Column:
+    """The fields of the header line alone; the text behind it is left in one piece."""
+    first_lines = F.split(F.regexp_replace(content, "^\ufeff", ""), "\r?\n", skiprows + 2)
+    return _let(F.get(first_lines, skiprows), lambda line: F.when(line.isNotNull(), _fields(line)))
+
+
 def parse_export(content: Column, skiprows: Column) -> Column:
     """Parse export text into ``struct(headers, lines, long_lines)``.
 
@@ -383,9 +389,14 @@ def report_subtables(
     and column ranges; rows are renumbered from 0 within each sub-table."""
     dates = _discovery_dates(portfolio_catalog, export_files, root, start, end)
     files = _winning_contents(portfolio_catalog, export_files, dates, root, start, end)
-    subs = files.select("*", F.explode("sub_tables").alias("s")).withColumn(
-        "p", parse_export(F.col("content"), F.coalesce(F.col("s.skiprows"), F.lit(0)))
-    )
+
+    def skipped(sub_table: Column) -> Column:
+        return F.coalesce(sub_table["skiprows"], F.lit(0))
+
+    # Sub-tables mostly share their preamble length: a file is parsed once for each length.
+    parsed = files.select("*", F.explode(F.array_distinct(F.transform("sub_tables", skipped))).alias("skip"))
+    parsed = parsed.withColumn("p", parse_export(F.col("content"), F.col("skip"))).drop("content")
+    subs = parsed.select("*", F.explode(F.filter("sub_tables", lambda s: skipped(s) == F.col("skip"))).alias("s"))
     n_rows, n_cols = F.size("p.lines"), F.size("p.headers")
     rs, re_ = _bound(F.col("s.start_row"), n_rows, F.lit(0)), _bound(F.col("s.end_row"), n_rows, n_rows)
     cs, ce = _bound(F.col("s.start_col"), n_cols, F.lit(0)), _bound(F.col("s.end_col"), n_cols, n_cols)
@@ -419,5 +430,4 @@ def scanned_headers(
     """Header fields of every winning file: ``path``, ``report``, ``headers``
     (null for a file without content or header line)."""
     files = _winning_contents(portfolio_catalog, export_files, dates, root, start, end)
-    parsed = files.withColumn("p", parse_export(F.col("content"), F.col("skiprows")))
-    return parsed.select("path", "report", F.col("p.headers").alias("headers"))
+    return files.select("path", "report", header_fields(F.col("content"), F.col("skiprows")).alias("headers"))
