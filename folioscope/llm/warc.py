@@ -34,6 +34,7 @@ def write_warc(pages: DataFrame, path: str, least_bytes: int = 100) -> None:
     known = pages.filter(F.octet_length("html") >= least_bytes).select("page_id", "digest")
     first = known.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
     revisits = known.join(first, "digest").filter("page_id > first").select("page_id", "digest", "first").distinct()
+    revisits = stored(revisits, "revisits")  # of known size, so that Spark can send it to the pages instead of moving them
 
     again = F.col("first").isNotNull()
     block = F.concat(F.lit(_HTTP), F.when(again, "").otherwise(F.col("html")))
