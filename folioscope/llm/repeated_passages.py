@@ -196,12 +196,11 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
                     found = []
             yield from _by_bucket(found, buckets)
 
-    ranked = docs.mapInArrow(represent, _RANKED).groupBy("bucket").applyInArrow(_compare, _SPANS)
-    ranked = stored(ranked, "ranked")
+    ranked = stored(docs.mapInArrow(represent, _RANKED).groupBy("bucket").applyInArrow(_compare, _SPANS), "ranked")
     undecided = ranked.filter("NOT repeated").groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
-    texts = _packed(docs).join(undecided, "doc_id").select("doc_id", "text", "spans")
-    decided = texts.mapInArrow(full_strings, _RANKED).groupBy("bucket").applyInArrow(_compare, _SPANS)
-    return ranked.union(stored(decided, "decided")).filter("repeated").select("doc_id", "spans")
+    texts = stored(_packed(docs).join(undecided, "doc_id").select("doc_id", "text", "spans"), "undecided")
+    decided = stored(texts.mapInArrow(full_strings, _RANKED).groupBy("bucket").applyInArrow(_compare, _SPANS), "decided")
+    return ranked.union(decided).filter("repeated").select("doc_id", "spans")
 
 
 def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:

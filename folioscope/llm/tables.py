@@ -14,12 +14,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Cuts lineage with a table that survives the loss of an executor, and makes
     sure that an expensive step runs once. Spark deletes the step's shuffle files when
     the driver's garbage is collected, so that is asked for at once: a long job then
-    needs disk for one step at a time.
+    needs disk for one step at a time, if the caller keeps no reference to ``df``.
     """
-    path = fresh_folder(df.sparkSession, name)
+    spark, schema, path = df.sparkSession, df.schema, fresh_folder(df.sparkSession, name)
     df.write.parquet(path)
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    del df
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(schema).parquet(path)
 
 
 def drawn(docs: DataFrame, about: int, rows: int | None = None) -> DataFrame:
