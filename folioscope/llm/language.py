@@ -7,7 +7,8 @@ and an elastic net, and its scores are calibrated with a temperature.
 
 The model always prefers one of its languages, even for random letters, and often
 with a probability near one. Whether a text is in any of them is therefore judged
-by that probability times the share of the text that is familiar from the language.
+by the share of its letter runs that other texts of the language hold too. That share hardly
+depends on the length of a text, so one limit, set on held-out texts, serves all.
 """
 
 from __future__ import annotations
@@ -26,11 +27,8 @@ from folioscope.llm.tables import drawn
 
 FEATURES = 1 << 15
 UNDETERMINED = "und"
-#: Least certainty of a text in a known language, for short texts and for others. Of 51,282 real documents, short ones
-#: with a key or a number in them fall to 0.13, those of ``SHORT`` characters or more stay over 0.25. Random letters
-#: mostly reach 0.1 and never 0.19.
-LEAST_CERTAINTY = (0.1, 0.25)
-SHORT = 200
+#: A text is in a known language if it is half as familiar as all but this share of the held-out labelled texts are.
+LEAST_FAMILIAR = 0.01
 
 
 @lru_cache(maxsize=1)
@@ -44,8 +42,8 @@ def _folded() -> np.ndarray:
     return table
 
 
-def ngram_counts(text: str | None) -> np.ndarray | None:
-    """Number of times each hashed n-gram occurs; None for a text without letters."""
+def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
+    """Hashed runs of one and two characters, and those of three; None for a text without letters."""
     codes = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)
     letters = _folded()[np.minimum(codes, 0x10FFFF)]
     if not (letters != 32).any():
@@ -56,7 +54,14 @@ def ngram_counts(text: str | None) -> np.ndarray | None:
     triples = pairs[:-1] + letters[2:] * np.uint32(0xC2B2AE3D)
     grams = np.concatenate([letters * np.uint32(0x27D4EB2F), pairs, triples])
     grams ^= grams >> np.uint32(15)
-    return np.bincount((grams * np.uint32(0x2C1B3C6D)) >> np.uint32(17), minlength=FEATURES)
+    grams = (grams * np.uint32(0x2C1B3C6D)) >> np.uint32(17)
+    return grams[: -len(triples)], grams[-len(triples) :]
+
+
+def ngram_counts(text: str | None) -> np.ndarray | None:
+    """Number of times each hashed n-gram occurs; None for a text without letters."""
+    grams = ngrams(text)
+    return None if grams is None else np.bincount(np.concatenate(grams), minlength=FEATURES)
 
 
 def _weighted(counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,16 +83,24 @@ class LanguageModel:
     weights: np.ndarray
     familiar: np.ndarray
     temperature: float = 1.0
+    least_familiar: float = 0.0
 
-    def judge(self, text: str | None) -> tuple[str, float, float]:
-        """Language, its probability and the certainty that the text is in it; ``und`` and zeros for a text without letters."""
+    def judge(self, text: str | None) -> tuple[str, float]:
+        """Language and its probability; ``und`` and zero for a text without letters."""
         counts = ngram_counts(text)
         if counts is None or not self.languages:
-            return UNDETERMINED, 0.0, 0.0
+            return UNDETERMINED, 0.0
         there, values = _weighted(counts, self.idf)
         odds = _softmax(values @ self.weights[there] / self.temperature)
         best = int(np.argmax(odds))
-        return self.languages[best], float(odds[best]), float(odds[best] * (values**2 @ self.familiar[there, best]))
+        return self.languages[best], float(odds[best])
+
+    def knows(self, text: str | None) -> bool:
+        """Whether the text is in the language that it is judged to be in."""
+        language, _ = self.judge(text)
+        if language == UNDETERMINED:
+            return False
+        return float(self.familiar[ngrams(text)[1], self.languages.index(language)].mean()) >= self.least_familiar
 
 
 def train_ftrl(
@@ -156,17 +169,19 @@ def fit(docs: DataFrame, per_language: int = 1500) -> LanguageModel:
 
     Document frequencies come from all of them, the weights from about
     ``per_language`` documents of each language, a fifth of which only serve to
-    calibrate. Without any labelled text the model finds no language.
+    calibrate and to set the limit for texts in no known language. Without any labelled text the model finds no language.
     """
     labelled = docs.select("doc_id", "text", "lang").filter("lang IS NOT NULL AND text IS NOT NULL")
     sizes = {row.lang: row.n for row in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(sizes)
     frequencies = document_frequencies(labelled)
     idf = np.log((1 + sum(sizes.values())) / (1 + frequencies)) + 1
-    examples = []
+    examples, triples = [], []
     for label, language in enumerate(languages):
         for row in drawn(labelled.filter(F.col("lang") == language), per_language, sizes[language]).toLocalIterator():
             if (counts := ngram_counts(row.text)) is not None:
+                if len(examples) % 5 == 0:
+                    triples.append(ngrams(row.text)[1].astype(np.uint16))
                 examples.append((*_weighted(counts, idf), label))
     if not examples:
         return LanguageModel([], idf, np.zeros((FEATURES, 0)), np.zeros((FEATURES, 0), bool))
@@ -175,6 +190,8 @@ def fit(docs: DataFrame, per_language: int = 1500) -> LanguageModel:
     model = LanguageModel(languages, idf, train_ftrl(learned, len(languages)), familiar_features(learned, len(languages)))
     scores = np.array([values @ model.weights[there] for there, values, _ in held])
     model.temperature = calibrated_temperature(scores, np.array([label for *_, label in held]))
+    familiar = [model.familiar[own, examples[5 * i][2]].mean() for i, own in enumerate(triples)]
+    model.least_familiar = float(np.quantile(familiar, LEAST_FAMILIAR)) / 2
     return model
 
 
@@ -190,21 +207,17 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
-def in_known_language(docs: DataFrame, model: LanguageModel, least: tuple[float, float] = LEAST_CERTAINTY) -> DataFrame:
-    """The documents whose text is in one of the model's languages with enough certainty.
+def in_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The documents whose text is in one of the model's languages.
 
-    ``least`` has the certainty asked of texts under ``SHORT`` characters and of longer ones.
     A model without languages can't tell, so all documents stay.
     """
     if not model.languages:
         return docs
     at = docs.columns.index("text")
 
-    def stays(text: str | None) -> bool:
-        return model.judge(text)[2] >= least[len(text or "") >= SHORT]
-
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([stays(text.as_py()) for text in batch.column(at)], pa.bool_()))
+            yield batch.filter(pa.array([model.knows(text.as_py()) for text in batch.column(at)], pa.bool_()))
 
     return docs.mapInArrow(known, docs.schema)

@@ -222,6 +222,17 @@ def test_language_is_learned_from_text(spark, empty):
     assert language.identify(empty, language.fit(empty)).count() == 0
 
 
+def test_growing_texts_keep_their_verdict(spark):
+    # Two languages of made-up syllables, a list of made-up ticker symbols and random letters.
+    rng = np.random.default_rng(12)
+    syllables = {"aa": "ba ce di fo gu".split(), "bb": "vax wez yit zop".split()}
+    rows = [(i, " ".join("".join(rng.choice(syllables[("aa", "bb")[i % 2]], 3)) for _ in range(40)), ("aa", "bb")[i % 2]) for i in range(200)]
+    model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    tickers = " ".join("".join(rng.choice(list("hjkmnqrs"), 4)) for _ in range(400))
+    for text, known in ((rows[0][1] * 9, True), (rows[0][1][:150] + " " + tickers[:40] + " " + rows[2][1] * 9, True), (tickers, False)):
+        assert {model.knows(text[:n]) for n in range(150, 260)} | {model.knows(text)} == {known}
+
+
 def test_hilbert_neighbours_and_even_shards(spark, docs, empty):
     from pyspark.sql import functions as F
 
