@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -95,20 +96,23 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.9, miss: float = 1e-6)
 
     Vectors are linked from ``cosine`` on, in double precision. ``component_id`` is
     the smallest id that links lead to. Vectors that are null, empty, zero or hold null or
-    non-finite numbers are linked with nothing, and so are vectors of another length than most.
+    non-finite numbers are linked with nothing. Vectors of different lengths are never linked.
     Repeated rows count as vectors of their own; other columns are ignored.
     """
     value = F.transform("embedding", lambda x: x.cast("double"))
-    norm = F.sqrt(F.aggregate(value, F.lit(0.0), lambda a, x: a + x * x))
-    rows = vectors.select("vec_id", value.alias("embedding"), norm.alias("norm"), F.size("embedding").alias("length"))
-    usable = F.coalesce((F.col("norm") > 0) & (F.col("norm") < float("inf")), F.lit(False))
-    rows = rows.withColumn("vector", F.when(usable, F.transform("embedding", lambda x: x / F.col("norm"))))
-    lengths = rows.filter("vector IS NOT NULL").groupBy("length").count().orderBy(F.desc("count"), "length").first()
-    dimensions = lengths["length"] if lengths else 0
-    rows = stored(rows.select("vec_id", F.when(F.col("length") == dimensions, F.col("vector")).alias("vector")), "vectors")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x))
+    rows = vectors.select("vec_id", value.alias("embedding"), F.when(finite, F.array_max(F.transform(value, F.abs))).alias("largest"))
+    # Divided by its largest number first, no vector is too long or too short to have its norm taken.
+    usable = (F.col("largest") > 0) & (F.col("largest") < float("inf"))
+    rows = rows.select("vec_id", F.when(usable, F.transform("embedding", lambda x: x / F.col("largest"))).alias("scaled"))
+    rows = rows.withColumn("norm", F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda a, x: a + x * x)))
+    rows = stored(rows.select("vec_id", F.transform("scaled", lambda x: x / F.col("norm")).alias("vector")), "vectors")
     classes = rows.filter("vector IS NOT NULL").groupBy("vector").agg(F.min("vec_id").alias("a"), F.count("*").alias("size"))
     classes = stored(classes.select("a", "size", "vector"), "classes")
-    links = stored(_linked(classes, dimensions, cosine, miss), "links")
+    length = F.size("vector")
+    lengths = [row.length for row in classes.select(length.alias("length")).distinct().collect()]
+    links = [stored(_linked(classes.filter(length == n), n, cosine, miss), "links") for n in lengths]
+    links = reduce(DataFrame.union, links, classes.sparkSession.createDataFrame([], "a long, b long, n long"))
     counts = links.groupBy("a").agg(F.sum("n").alias("n"))
     groups = components(links).withColumnRenamed("node", "a")
     known = classes.join(counts, "a", "left").join(groups, "a", "left")

@@ -51,4 +51,7 @@ def test_vector_links_match_all_pairs(spark):
     assert [rows[i].n_links for i in range(len(unit))] == (linked.sum(axis=1) - 1).tolist()
     assert [rows[i].component_id for i in range(len(unit))] == root.tolist()
     assert all(rows[500 + i].n_links == 0 and rows[500 + i].kept for i in range(len(odd)))
+    mixed = [[1e200, 1e200], [1e200, 1e200], [1e-300, 0.0], [2e-300, 1e-310], [1.0, 1.0, 1.0]] + [[1.0] * 16] * 9 + [[1.0, 1.0, 1.01]]
+    found = similar_vectors.similar_vectors(spark.createDataFrame(list(enumerate(mixed)), "vec_id long, embedding array<double>"))
+    assert [r.n_links for r in found.orderBy("vec_id").collect()] == [1, 1, 1, 1, 1] + [8] * 9 + [1]
     assert similar_vectors.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
