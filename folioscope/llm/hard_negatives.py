@@ -159,20 +159,20 @@ def best_in_windows(index: DataFrame, books: Codebooks, queries: DataFrame, firs
     label, else for those of other labels. Higher scores come first, then smaller ids. The
     row whose id is the query's takes no part.
     """
-    windows = F.col("windows").cast(_WINDOWS)
-    least = F.lit(None).cast("map<int,bigint>").alias("least")
-    queries = stored(queries.select("query", "label", "vector", "same", windows.alias("windows"), F.lit(0).alias("read"), least), "queries")
+    windows = F.col("windows").cast(_WINDOWS).alias("windows")
+    queries = stored(queries.select("query", "label", "vector", "same", windows, F.lit(0).alias("read")), "queries")
     place = Window.partitionBy("query", "window").orderBy(F.desc("score"), "id")
     best, most = None, FIRST_ROWS
 
     def next_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             asked = []
-            for query, vector, spans, read, least in zip(*(column.to_pylist() for column in batch.columns)):
-                spans, least, rows = [s for s in enumerate(spans) if s[1]["low"] <= s[1]["high"]], dict(least or []), 0
-                ahead = books.cells(np.array(vector, float), max((s["high"] for _, s in spans), default=-_FAR))
+            for query, vector, spans, read in zip(*(column.to_pylist() for column in batch.columns)):
+                spans, rows = [s for s in spans if s["low"] <= s["high"]], 0
+                ahead = books.cells(np.array(vector, float), max((s["high"] for s in spans), default=-_FAR))
+                lowest = min((s["low"] for s in spans), default=_FAR)
                 for bound, cell, size in islice(ahead, read, None):
-                    if rows >= most or all(bound < max(s["low"], least.get(n, -_FAR)) for n, s in spans):
+                    if rows >= most or bound < lowest:
                         break
                     asked.append((query, cell, -(-size // PIECE_ROWS)))
                     rows += size
@@ -181,7 +181,7 @@ def best_in_windows(index: DataFrame, books: Codebooks, queries: DataFrame, firs
             yield pa.RecordBatch.from_arrays(arrays, ["query", "cell", "pieces"])
 
     while True:
-        asked = queries.select("query", "vector", "windows", "read", "least").mapInArrow(next_cells, "query long, cell int, pieces int")
+        asked = queries.select("query", "vector", "windows", "read").mapInArrow(next_cells, "query long, cell int, pieces int")
         asked = stored(asked, "asked")
         if asked.isEmpty():
             break
@@ -198,8 +198,14 @@ def best_in_windows(index: DataFrame, books: Codebooks, queries: DataFrame, firs
         best = stored(found.withColumn("rank", F.row_number().over(place)).filter(F.col("rank") <= first), "best")
         least = best.filter(F.col("rank") == first).groupBy("query").agg(F.map_from_entries(F.collect_list(F.struct("window", "score"))).alias("least"))
         more = asked.groupBy("query").agg(F.count("*").cast("int").alias("more"))
-        waiting = queries.drop("least").join(more, "query").withColumn("read", F.col("read") + F.col("more")).drop("more")
-        queries, most = stored(waiting.join(least, "query", "left"), "queries"), most * GROWTH
+        # A window that is full takes only rows that score as high as its last one.
+        raised = F.transform(
+            "windows",
+            lambda w, i: F.struct(F.greatest(w["low"], F.try_element_at("least", i)).alias("low"), w["high"].alias("high")),
+        )
+        waiting = queries.join(more, "query").join(least, "query", "left")
+        waiting = waiting.select("query", "label", "vector", "same", raised.alias("windows"), (F.col("read") + F.col("more")).alias("read"))
+        queries, most = stored(waiting, "queries"), most * GROWTH
     return best if best is not None else index.sparkSession.createDataFrame([], "query long, window int, score long, id long, rank int")
 
 
