@@ -419,6 +419,12 @@ def missing_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def drop_folder_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.file_outcomes(
+        _t(spark, tables_dir, "portfolio_catalog"), _t(spark, tables_dir, "export_files"), DROP_ROOT
+    )
+
+
 def report_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.report_scan(
         _t(spark, tables_dir, "portfolio_catalog"), _t(spark, tables_dir, "export_files"), DROP_ROOT

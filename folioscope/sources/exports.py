@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folioscope.functions.dates import month_ends_between
@@ -226,6 +226,35 @@ def missing_reports(
     )
 
 
+def file_outcomes(portfolio_catalog: DataFrame, export_files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
+    """What becomes of every file in the drop folder: ``read`` for an expected export,
+    ``superseded`` by a greater path that is read in its place, or ``unexpected``.
+
+    ``newer_unread`` marks a superseded file that was modified after the one read instead,
+    so that a correction under the wrong name is noticed. A file that several exports expect has
+    a row for each.
+    """
+    # Report dates are bounded by the calendar.
+    dates = [row.as_of for row in folder_dates(export_files, root).collect()]
+    files = export_files.select("path", "modified")
+    matches = matched_files(expected_exports(portfolio_catalog, dates, root), files)
+    export = Window.partitionBy("portfolio_key", "report", "as_of")  # the copies of one export
+    read = matches.withColumn("read_path", F.max("path").over(export)).withColumn("read_modified", F.max_by("modified", "path").over(export))
+    is_read = F.col("path") == F.col("read_path")
+    matched = read.select(
+        "path",
+        F.when(is_read, "read").otherwise("superseded").alias("outcome"),
+        "portfolio_key",
+        "report",
+        "as_of",
+        "read_path",
+        (~is_read & (F.col("modified") > F.col("read_modified"))).alias("newer_unread"),
+    )
+    others = files.select("path").join(matched.select("path"), "path", "left_anti")
+    others = others.withColumns({"outcome": F.lit("unexpected"), "newer_unread": F.lit(False)})
+    return matched.unionByName(others, allowMissingColumns=True)
+
+
 # CSV parsing -------------------------------------------------------------------
 
 

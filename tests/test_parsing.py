@@ -173,6 +173,21 @@ def test_discovery_greatest_path_wins_and_missing_listed(spark):
     assert [(r.headers, r.cells) for r in scan] == [(["H"], ["new"])]
 
 
+def test_every_file_of_the_drop_folder_has_an_outcome(spark):
+    cat = _catalog(spark, [("rep", "Rep", "RISK", None, None, None, None, [_sub(0)])])
+    base = "/drop/exports/20240331/20240331_PX01 RISK/20240331_PX01_Rep#"
+    days = {f"{base}1.csv": 3, f"{base}2.csv": 1, f"{base}3.csv": 2, f"{base}4.txt": 9, "/drop/exports/readme": 1}
+    files = spark.createDataFrame([(path, 1, dt.datetime(2024, 4, day), None) for path, day in days.items()], FILES)
+    found = {r.path: (r.outcome, r.report, r.read_path, r.newer_unread) for r in exports.file_outcomes(cat, files).collect()}
+    assert found == {
+        f"{base}1.csv": ("superseded", "rep", f"{base}3.csv", True),
+        f"{base}2.csv": ("superseded", "rep", f"{base}3.csv", False),
+        f"{base}3.csv": ("read", "rep", f"{base}3.csv", False),
+        f"{base}4.txt": ("unexpected", None, None, False),
+        "/drop/exports/readme": ("unexpected", None, None, False),
+    }
+
+
 def test_subtables_slice_rows_and_columns_with_negative_bounds(spark):
     reports = [
         (
