@@ -18,6 +18,7 @@ from folioscope.operators import (
     geography,
     history,
     holdings,
+    records,
     summary,
     timeseries,
     unreadable,
@@ -71,6 +72,18 @@ def subtotal_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comparisons.subtotal_check(_t(spark, tables_dir, "holding_rows"))
 
 
+def portfolio_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.portfolio_overlap(
+        *(_t(spark, tables_dir, n) for n in ("holding_rows", "portfolio_catalog", "benchmark_groups"))
+    )
+
+
+def active_return_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.active_return_check(
+        *(_t(spark, tables_dir, n) for n in ("holding_rows", "factor_rows", "report_cells"))
+    )
+
+
 def specific_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the stock-specific report of the non-excluded standard portfolios, with
     a check copy of its lines as loaded; returns the published rows."""
@@ -162,6 +175,10 @@ def return_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.return_series(_t(spark, tables_dir, "report_cells"))
 
 
+def return_track_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.return_track_record(_t(spark, tables_dir, "report_cells"))
+
+
 def month_end_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.month_end_calendar(_t(spark, tables_dir, "history_points"))
 
@@ -187,6 +204,16 @@ def kpi_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def kpi_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.kpi_versions(_t(spark, tables_dir, "report_cells"), _t(spark, tables_dir, "portfolio_catalog"))
+
+
+def exposure_standing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.exposure_standing(
+        *(_t(spark, tables_dir, n) for n in ("report_cells", "history_points", "portfolio_catalog"))
+    )
+
+
 def beta_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary.beta_summary(
         _t(spark, tables_dir, "report_cells"), _t(spark, tables_dir, "portfolio_catalog")

@@ -9,19 +9,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folioscope.functions.percent import pct_decimal, to_double
+from folioscope.operators.geography import benchmark_assignment
 from folioscope.operators.holdings import (
     CASH_SECTOR,
     PCT_COLUMNS,
     SPECIFIC,
+    TOP_BOTTOM,
     _asset_rollup_exact,
     _named_lines,
     _zero_sum,
+    asset_lines,
 )
-from folioscope.sources.landed import distinct_lines, latest_export, report_lines
+from folioscope.operators.timeseries import ACTIVE, RETURN_DECOMP, fytd_cells
+from folioscope.sources.landed import distinct_lines, latest_export, report_lines, winning_lines
 
 EXPORT_DATE = ("portfolio_code", "as_of")
 # Months from the calendar year's start to the fiscal year's start on 1 April.
 FISCAL_SHIFT = 3
+# Factor reports whose total line states the active return.
+FACTOR_REPORTS = ("industry_factor", "style_factor", "country_factor")
+TOTAL_LINE = "Total"
+ROOT = "/"
 
 
 def _asset_figures(holding_rows: DataFrame) -> DataFrame:
@@ -131,3 +139,59 @@ def subtotal_check(holding_rows: DataFrame) -> DataFrame:
         to_double("summed").alias("summed"),
         to_double(F.col("stated") - F.col("summed")).alias("difference"),
     )
+
+
+def portfolio_overlap(
+    holding_rows: DataFrame, portfolio_catalog: DataFrame, benchmark_groups: DataFrame
+) -> DataFrame:
+    """Per date, the assets that two portfolios of one benchmark group both hold, and the
+    weight they have in common: the smaller of both weights, added up over those assets.
+
+    Holdings meet on date, benchmark and asset, so the work spreads over all assets. The
+    pairs of an asset are added up in the task that finds them before they are exchanged.
+    """
+    groups = benchmark_assignment(portfolio_catalog, benchmark_groups).select("portfolio_code", "benchmark").distinct()
+    held = asset_lines(holding_rows).groupBy(*EXPORT_DATE, "asset_id").agg(
+        F.sum(pct_decimal("avg_portfolio_weight")).alias("weight")
+    ).filter("weight > 0").join(groups, "portfolio_code")
+
+    def side(name: str) -> DataFrame:
+        return held.select(
+            "as_of", "benchmark", "asset_id",
+            F.col("portfolio_code").alias(f"portfolio_{name}"), F.col("weight").alias(f"weight_{name}"),
+        )
+
+    shared = side("a").join(side("b"), ["as_of", "benchmark", "asset_id"]).filter("portfolio_a < portfolio_b")
+    return shared.groupBy("as_of", "benchmark", "portfolio_a", "portfolio_b").agg(
+        F.count("*").alias("n_shared"), to_double(F.sum(F.least("weight_a", "weight_b"))).alias("overlap")
+    )
+
+
+def active_return_check(holding_rows: DataFrame, factor_rows: DataFrame, report_cells: DataFrame) -> DataFrame:
+    """The fiscal-year active return that each of six exports states for a portfolio and
+    date, and its difference from the return decomposition's figure.
+
+    A figure stands on one line of its export, so only those lines are exchanged.
+    """
+    key = [*EXPORT_DATE, "report"]
+
+    def stated(lines: DataFrame, is_stated: Column, text: str) -> DataFrame:
+        found = winning_lines(lines).filter(is_stated)
+        return found.groupBy(*key).agg(F.max_by(text, "row_no").alias("text"))
+
+    holdings = stated(
+        report_lines(holding_rows, [SPECIFIC, TOP_BOTTOM]), F.col("asset_name").isNull(), "cum_active_return"
+    )
+    is_total = (F.col("source_of_return") == TOTAL_LINE) & (F.col("parent_node") == ROOT)
+    factors = stated(report_lines(factor_rows, FACTOR_REPORTS), is_total, "contribution")
+    decomposition = fytd_cells(report_cells).filter(F.col("factor") == ACTIVE).groupBy(*EXPORT_DATE).agg(
+        F.max("cell").alias("text")
+    ).select(*EXPORT_DATE, F.lit(RETURN_DECOMP).alias("report"), "text")
+    figures = holdings.unionByName(factors).unionByName(decomposition).select(
+        *key, pct_decimal("text").alias("figure")
+    )
+    export_date = Window.partitionBy(*EXPORT_DATE)
+    base = F.max(F.when(F.col("report") == RETURN_DECOMP, F.col("figure"))).over(export_date)
+    return figures.select(
+        *key, to_double("figure").alias("active_return"), to_double(F.col("figure") - base).alias("difference")
+    )

@@ -207,15 +207,19 @@ def attribution_matrix(
     )
 
 
-def _asset_rollup_exact(holding_rows: DataFrame) -> DataFrame:
-    """Asset rollup with exact decimal sums, for ranking on the exact value."""
+def asset_lines(holding_rows: DataFrame) -> DataFrame:
+    """Asset lines of the winning top-bottom export, without cash and subtotals."""
     rows = _named_lines(latest_export(report_lines(holding_rows, TOP_BOTTOM)))
-    rows = rows.filter(
+    return rows.filter(
         F.col("asset_id").isNotNull()
         & F.col("gics_sector_name").isNotNull()
         & (F.col("gics_sector_name") != F.lit(CASH))
     )
-    return rows.groupBy(
+
+
+def _asset_rollup_exact(holding_rows: DataFrame) -> DataFrame:
+    """Asset rollup with exact decimal sums, for ranking on the exact value."""
+    return asset_lines(holding_rows).groupBy(
         "portfolio_code",
         "as_of",
         "asset_id",

@@ -60,18 +60,31 @@ def _sheet(report_cells: DataFrame, report: str) -> DataFrame:
     return well_formed(latest_export(report_lines(report_cells, report)))
 
 
+def summary_figures() -> list[Column]:
+    """The figures of a summary sheet from the picked lines, structs with the text in ``v``."""
+    return [
+        (pct(F.col(f"{name}.v")) if is_pct else number_or_null(F.col(f"{name}.v"))).alias(name)
+        for name, _, is_pct in SUMMARY_METRICS
+    ]
+
+
+def return_effects() -> list[Column]:
+    """The three return effects from the picked lines of a return table: 0 if the table
+    lacks the label, null if there is no table (``has_table`` isn't true)."""
+    return [
+        F.when(
+            F.col("has_table"),
+            F.coalesce(pct(F.col(f"{name}.v")), F.when(F.col(name).isNull(), F.lit(0.0))),
+        ).alias(name)
+        for name, _ in RETURN_EFFECTS
+    ]
+
+
 def _summary_values(report_cells: DataFrame) -> DataFrame:
     firsts = _sheet(report_cells, PORT_SUM).groupBy("portfolio_code", "as_of").agg(
         *[_first_value(label).alias(name) for name, label, _ in SUMMARY_METRICS]
     )
-    return firsts.select(
-        "portfolio_code",
-        "as_of",
-        *[
-            (pct(F.col(f"{name}.v")) if is_pct else number_or_null(F.col(f"{name}.v"))).alias(name)
-            for name, _, is_pct in SUMMARY_METRICS
-        ],
-    )
+    return firsts.select("portfolio_code", "as_of", *summary_figures())
 
 
 def _catalog_names(portfolio_catalog: DataFrame, kind: str | None) -> DataFrame:
@@ -113,13 +126,7 @@ def portfolio_kpis(report_cells: DataFrame, portfolio_catalog: DataFrame) -> Dat
         "as_of",
         "portfolio_name",
         *[name for name, _, _ in SUMMARY_METRICS],
-        *[
-            F.when(
-                F.col("has_table"),
-                F.coalesce(pct(F.col(f"{name}.v")), F.when(F.col(name).isNull(), F.lit(0.0))),
-            ).alias(name)
-            for name, _ in RETURN_EFFECTS
-        ],
+        *return_effects(),
     )
 
 

@@ -165,11 +165,16 @@ def return_decomposition(report_cells: DataFrame) -> DataFrame:
     return monthly.unionByName(total)
 
 
-def fytd_contribution(report_cells: DataFrame) -> DataFrame:
-    """Each factor's year-to-date contribution: its cumulative cell on the last kept line."""
+def fytd_cells(report_cells: DataFrame) -> DataFrame:
+    """Each factor's cumulative ``cell`` on the last kept line."""
     last = _last_line(_month_end_lines(report_cells, RETURN_DECOMP))
     m = _measure_columns(last).filter(F.col("measure") == "Cumulative")
-    return m.select("portfolio_code", "as_of", "factor", pct("cell").alias("contribution"))
+    return m.select("portfolio_code", "as_of", "factor", "cell")
+
+
+def fytd_contribution(report_cells: DataFrame) -> DataFrame:
+    """Each factor's year-to-date contribution: its cumulative cell on the last kept line."""
+    return fytd_cells(report_cells).select("portfolio_code", "as_of", "factor", pct("cell").alias("contribution"))
 
 
 def _risk_columns(lines: DataFrame) -> DataFrame:
