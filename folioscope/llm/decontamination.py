@@ -21,6 +21,8 @@ from folioscope.llm.text_hash import shingle_hashes, shingle_sets, text_slices
 
 #: Benchmark items held by each task at once; a larger benchmark takes several passes over the documents.
 BLOCK_ITEMS = 20_000
+#: Text of such items, about; hashing them takes some ten times as much memory.
+BLOCK_BYTES = 32 << 20
 _MATCHES = "doc_id long, item_id long, n_shared int, n_item int"
 
 
@@ -44,7 +46,8 @@ def contained_items(docs: DataFrame, items: DataFrame, share: float = 0.8, width
     spark = docs.sparkSession
     items = items.select("item_id", "text")
     found = spark.createDataFrame([], _MATCHES)
-    blocks = math.ceil(items.count() / BLOCK_ITEMS)
+    size = items.agg(F.count("*").alias("items"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    blocks = math.ceil(max(size["items"] / BLOCK_ITEMS, size["bytes"] / BLOCK_BYTES))
     for block in range(blocks):
         own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         sets = [s for s in shingle_sets(pa.array([row.text for row in own], pa.string()), width)]

@@ -68,16 +68,17 @@ def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def curve_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as eight shards of equal row counts along a Hilbert curve and digest what is read back."""
-    text = F.coalesce("text", F.lit(""))
-    return sharding.write_shards(read_table(spark, tables_dir, "documents"), fresh_folder(spark, "shards")).select(
+    text, docs = F.coalesce("text", F.lit("")), read_table(spark, tables_dir, "documents")
+    names = sharding.added_names(docs.columns)
+    return sharding.write_shards(docs, fresh_folder(spark, "shards")).select(
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"),
-        "shard",
-        "slot",
+        F.col(names["shard"]).alias("shard"),
+        F.col(names["slot"]).alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
-        "cell",
+        F.col(names["cell"]).alias("cell"),
     )
 
 

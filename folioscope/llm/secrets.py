@@ -15,7 +15,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folioscope.llm.tables import stored
+from folioscope.llm.tables import free_name, stored
 
 
 @dataclass(frozen=True)
@@ -144,8 +144,8 @@ def _spans(text: Column, rule: Rule, rank: int) -> Column:
     return F.aggregate(lengths, begin, step, lambda state: state.spans)
 
 
-def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Add ``spans``: an array of ``start, rank, kind, end`` by start, then by the order of the rules.
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, column: str = "spans") -> DataFrame:
+    """Add ``column``, which replaces one of that name: an array of ``start, rank, kind, end`` by start, then by the order of the rules.
 
     Matches are leftmost and don't overlap within a rule; spans of different rules
     may. Places count code points and ``end`` is exclusive. A null or empty text has
@@ -153,16 +153,17 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     themselves; a null id means that every rule searches the text.
     """
     found = stored(candidates(docs.select("doc_id", "text"), rules), "candidates")
-    found = found.filter("doc_id IS NOT NULL").select(F.col("doc_id").alias("_candidate"), F.col("kinds").alias("_kinds"))
+    candidate, kinds = (free_name(name, docs.columns) for name in ("candidate", "kinds"))
+    found = found.filter("doc_id IS NOT NULL").select(F.col("doc_id").alias(candidate), F.col("kinds").alias(kinds))
     text = F.coalesce("text", F.lit(""))
     spans = []
     for rank, rule in enumerate(rules):
         search = _spans(text, rule, rank)
         if trigram_query(rule.pattern):
-            search = F.when(F.array_contains("_kinds", rule.kind) | F.col("doc_id").isNull(), search)
+            search = F.when(F.array_contains(kinds, rule.kind) | F.col("doc_id").isNull(), search)
         spans.append(F.coalesce(search, F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")))
-    joined = docs.join(found, F.col("doc_id") == F.col("_candidate"), "left")
-    return joined.withColumn("spans", F.array_sort(F.concat(*spans))).drop("_candidate", "_kinds")
+    joined = docs.join(found, F.col("doc_id") == F.col(candidate), "left")
+    return joined.withColumn(column, F.array_sort(F.concat(*spans))).drop(candidate, kinds)
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from folioscope.llm.tables import stored
+from folioscope.llm.tables import free_name, stored
 
 DIMENSIONS = 3
 #: Bytes of text that one task puts in order and writes as a file, about.
 RUN_BYTES = 32 << 20
 #: What a document counts besides its text, so that many short ones are spread too.
 ROW_BYTES = 100
+#: What the shards add to the columns of a document.
+ADDED = ("n_bytes", "cell", "run", "shard", "slot")
 
 
 def hilbert_index(steps: list[Column], bits: int) -> Column:
@@ -70,23 +72,30 @@ def ranked_step(docs: DataFrame, name: str, steps: int) -> Column:
     return step.otherwise(steps - 1).cast("int")
 
 
+def added_names(columns: list[str]) -> dict[str, str]:
+    """Name of each added column: its own, with underscores behind it if a document has such a column already."""
+    return {name: free_name(name, columns) for name in ADDED}
+
+
 def hilbert_shards(docs: DataFrame, shards: int = 8, bits: int = 4, run_bytes: int = RUN_BYTES) -> DataFrame:
-    """Add ``cell``, ``run``, ``shard`` (0 to ``shards`` - 1) and ``slot`` (from 0) to each document.
+    """Add ``n_bytes`` (of the text), ``cell``, ``run``, ``shard`` (0 to ``shards`` - 1) and ``slot`` (from 0) to each document.
 
-    Needs the columns ``doc_id, lang, source, n_bytes``; others, the text too, pass through
-    a single shuffle. A run is a stretch of the curve with about ``run_bytes`` bytes, which one task puts in
-    order. Row counts of shards differ by one at most. Nulls form steps of their own (no size
-    counts as 0). Repeated rows each get a slot, in any order among themselves. An empty table stays empty.
+    Needs the columns ``doc_id, text, lang, source``. Whole documents pass through a single shuffle and keep
+    all their columns as they are; an added column whose name is taken is called as ``added_names`` says. A run is a stretch of the curve with about ``run_bytes`` bytes, which one task puts in
+    order. Row counts of shards differ by one at most. Nulls form steps of their own (no text
+    has size 0). Repeated rows each get a slot, in any order among themselves. An empty table stays empty.
     """
     most = 2**bits - 1
-    size = F.coalesce("n_bytes", F.lit(0))
+    size = F.octet_length(F.coalesce("text", F.lit("")))
     steps = [
         ranked_step(docs, "lang", most + 1),
         ranked_step(docs, "source", most + 1),
         F.least(F.floor(F.log2(size + 1) * 0.75), F.lit(most)).cast("int"),
     ]
-    placed = docs.withColumn("cell", hilbert_index(steps, bits))
-    known = stored(placed.select("doc_id", "cell", (size + ROW_BYTES).cast("long").alias("bytes")), "cells")
+    placed = docs.select(
+        F.struct(*docs.columns).alias("document"), "doc_id", size.alias("n_bytes"), hilbert_index(steps, bits).alias("cell")
+    )
+    known = stored(placed.select("doc_id", "cell", (F.col("n_bytes") + ROW_BYTES).cast("long").alias("bytes")), "cells")
     # A cell may hold any share of the documents, so a large one is cut into pieces by the ids.
     cells = known.groupBy("cell").agg((F.sum("bytes") / run_bytes + 1).cast("long").alias("pieces"))
     piece = F.pmod(F.xxhash64("doc_id"), F.col("pieces"))
@@ -101,23 +110,25 @@ def hilbert_shards(docs: DataFrame, shards: int = 8, bits: int = 4, run_bytes: i
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"),
     )
     groups = stored(groups.withColumn("start", F.min("start").over(Window.partitionBy("run"))), "runs")
-    placed = placed.join(F.broadcast(cells), "cell").withColumn("piece", piece).join(F.broadcast(groups), ["cell", "piece"])
+    # The groups grow with the text, so Spark decides by their size whether to broadcast them.
+    placed = placed.join(F.broadcast(cells), "cell").withColumn("piece", piece).join(groups, ["cell", "piece"])
     within = F.row_number().over(Window.partitionBy("run").orderBy("cell", "piece", "doc_id")) - 1
     placed = placed.withColumn("place", F.col("start") + within)
     # Shard s takes the places from ceil(s * rows / shards) up to the next shard's first.
     rows = known.count()
     placed = placed.withColumn("shard", F.expr(f"int(place * {shards} div {max(rows, 1)})"))
     placed = placed.withColumn("slot", F.expr(f"place - (shard * {rows}L + {shards - 1}) div {shards}"))
-    return placed.drop("pieces", "piece", "start", "place")
+    added = [F.col(name).alias(free) for name, free in added_names(docs.columns).items()]
+    return placed.select("document.*", *added)
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = 8, bits: int = 4, run_bytes: int = RUN_BYTES) -> DataFrame:
     """Write whole documents as Parquet files under ``path`` and return them as read back.
 
-    Each shard is a folder with a file for each run, in the order of the slots. All columns are kept, and
-    ``n_bytes`` (of the text), ``cell``, ``run``, ``shard`` and ``slot`` are added.
+    Each shard is a folder with a file for each run, in the order of the slots. The columns are those of ``hilbert_shards``.
     """
-    sized = docs.withColumn("n_bytes", F.octet_length(F.coalesce("text", F.lit(""))))
-    placed = hilbert_shards(sized, shards, bits, run_bytes)
-    placed.sortWithinPartitions("shard", "run", "slot").write.partitionBy("shard", "run").parquet(path)
+    placed = hilbert_shards(docs, shards, bits, run_bytes)
+    names = added_names(docs.columns)
+    folders = [names["shard"], names["run"]]
+    placed.sortWithinPartitions(*folders, names["slot"]).write.partitionBy(*folders).parquet(path)
     return docs.sparkSession.read.schema(placed.schema).parquet(path)

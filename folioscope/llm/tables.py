@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def free_name(name: str, taken: Iterable[str]) -> str:
+    """``name`` with as many underscores behind it as set it apart from the column names in ``taken``."""
+    used = {column.lower() for column in taken}
+    while name.lower() in used:
+        name += "_"
+    return name
+
+
 def drawn(docs: DataFrame, about: int, rows: int | None = None) -> DataFrame:
     """About so many documents, drawn by a hash of their id, to fit a model or a dictionary on."""
     share = about / max(1, docs.count() if rows is None else rows)

@@ -13,6 +13,8 @@ from struct import pack
 
 #: Words that a worker remembers before it starts afresh (about 200 bytes each).
 REMEMBERED = 1_500_000
+#: Longer ones, like whole texts without spaces, seldom come again and are encoded each time.
+LONGEST = 40
 #: A piece runs up to a space or line end that follows a visible character, so that runs of white space stay whole.
 _SPACED = re.compile(r"(?s).[^ \n]*(?:(?<=[\s\x85])[ \n][^ \n]*)*")
 
@@ -23,7 +25,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class WordIds(dict):
-    """Ids of each word met so far; a new word is encoded when it is looked up."""
+    """Ids of the short words met so far; any other word is encoded when it is looked up."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -32,7 +34,9 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         ids = self._encode(word, add_special_tokens=False).ids
-        self[word] = found = pack(f"<{len(ids)}I", *ids)
+        found = pack(f"<{len(ids)}I", *ids)
+        if len(word) <= LONGEST:
+            self[word] = found
         return found
 
 

@@ -26,6 +26,12 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     assert sorted({row.doc_id for row in packed.collect()}) == [0, 1, 6]
 
 
+def test_redaction_leaves_other_columns_alone(spark):
+    # A credential made up for the test.
+    docs = spark.createDataFrame([(1, "password=abcdefgh", "mine", "too")], "doc_id long, text string, spans string, kinds string")
+    assert [tuple(r) for r in corpus_pipeline.redact_secrets(spark, docs, "").collect()] == [(1, "[assign]", "mine", "too")]
+
+
 def test_only_documents_in_a_known_language_stay(spark):
     # Two languages and random letters, made up for the test.
     chance = random.Random(4)

@@ -65,6 +65,13 @@ def test_remembered_words_give_the_ids_of_whole_texts(name, keeps_space):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids, repr(text)
 
 
+def test_long_words_are_not_remembered():
+    encoder = WordEncoder(tokenizer_path("word_bpe_49k.json"), False)
+    text = "short " + "長" * 3000
+    assert encoder.encode(text) == encoder.encode(text)
+    assert set(encoder._known) == {"short"}
+
+
 def test_token_files_round_trip(spark, docs, empty):
     path = fresh_folder(spark, "tokens")
     token_files.write_token_files(docs, path, tokenizer_path("byte_bpe_50k.json"))
@@ -191,7 +198,7 @@ def test_trigram_queries():
     assert secrets.trigram_query("[0-9a-f]{24,}") == []
 
 
-def test_benchmark_items_inside_long_documents(spark, docs, empty):
+def test_benchmark_items_inside_long_documents(spark, docs, empty, monkeypatch):
     items = {1: prose(7, 40), 2: prose(8, 12), 3: prose(9, 30), 4: None, 5: "one"}
     lacking = " ".join(items[1].split()[:34])
     texts = [prose(10, 3000) + " " + items[1].upper() + " " + prose(11, 500), lacking, items[2] + " x", prose(12, 900), None, "one"]
@@ -204,6 +211,10 @@ def test_benchmark_items_inside_long_documents(spark, docs, empty):
         if shingles(item) and len(shingles(item) & shingles(text)) >= 0.8 * len(shingles(item))
     }
     assert {(r.doc_id, r.item_id) for r in found.collect()} == expected and len(expected) == 4
+    with monkeypatch.context() as small:
+        small.setattr(decontamination, "BLOCK_BYTES", 200)  # several passes over the documents
+        again = decontamination.contained_items(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), table)
+        assert {(r.doc_id, r.item_id) for r in again.collect()} == expected
     assert decontamination.contained_items(empty, table).count() == 0
     assert decontamination.contained_items(docs, table.limit(0)).count() == 0
 
@@ -264,6 +275,16 @@ def test_shards_hold_whole_documents_in_the_order_of_their_slots(spark, docs, em
     assert sharding.write_shards(empty, path + "-empty").count() == 0
 
 
+def test_documents_keep_columns_named_like_those_of_the_shards(spark):
+    rows = [(i, f"text {i}", "en", "s", f"run {i}", i, -i, "a", "b", "c", "d") for i in range(9)]
+    names = "doc_id long, text string, lang string, source string, Run string, shard long, cell long"
+    table = spark.createDataFrame(rows, names + ", piece string, start string, place string, document string")
+    found = sharding.write_shards(table, fresh_folder(spark, "shards"), shards=2)
+    assert sorted(found.columns) == sorted([*table.columns, "n_bytes", "cell_", "run_", "shard_", "slot"])
+    assert sorted(map(tuple, found.select(table.columns).collect())) == rows
+    assert sorted((r.shard_, r.slot) for r in found.collect()) == [(0, i) for i in range(5)] + [(1, i) for i in range(4)]
+
+
 def test_steps_keep_the_order_of_values(spark):
     from pyspark.sql import functions as F
 
