@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioscope.llm import decontamination, language, near_duplicates, packing, secrets
-from folioscope.llm.tables import stored
+from folioscope.llm.tables import free_name, stored
 from folioscope.llm.tokens import tokenizer_path
 from folioscope.sources.tables import read_table
 
@@ -34,11 +34,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace each secret by the name of its kind; every document stays."""
-    found = secrets.find_secrets(docs)
-    text = F.when(F.size("spans") > 0, secrets.redact(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
+    spans = free_name("spans", docs.columns)
+    found = secrets.find_secrets(docs, column=spans)
+    text = F.when(F.size(spans) > 0, secrets.redact(F.col("text"), F.col(spans))).otherwise(F.col("text"))
     found = found.withColumn("text", text)
     if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+        found = found.withColumn("n_chars", F.when(F.size(spans) > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return found.select(docs.columns)
 
 
