@@ -55,3 +55,17 @@ def test_vector_links_match_all_pairs(spark):
     found = similar_vectors.similar_vectors(spark.createDataFrame(list(enumerate(mixed)), "vec_id long, embedding array<double>"))
     assert [r.n_links for r in found.orderBy("vec_id").collect()] == [1, 1, 1, 1, 1] + [8] * 9 + [1]
     assert similar_vectors.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_vector_links_are_found_in_steps_that_move_few_copies(spark, monkeypatch):
+    steps, stored = [], similar_vectors.stored
+    monkeypatch.setattr(similar_vectors, "stored", lambda df, name: steps.append(name) or stored(df, name))
+    monkeypatch.setattr(similar_vectors, "COPIES_AT_ONCE", 0)
+    monkeypatch.setattr(similar_vectors, "TABLES_AT_ONCE", 8)
+    monkeypatch.setattr(similar_vectors, "BLOCK_VECTORS", 8)  # large buckets too
+    vectors = np.random.default_rng(5).standard_normal((40, 3))
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = similar_vectors.similar_vectors(rows).orderBy("vec_id").collect()
+    assert [r.n_links for r in found] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
+    assert steps.count("links") > 1
