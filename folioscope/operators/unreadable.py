@@ -14,7 +14,7 @@ from folioscope.functions.dates import parse_iso_date
 from folioscope.operators.holdings import PCT_COLUMNS
 from folioscope.operators.summary import ASSET_NAME, BETA, FACS, FACS_ACTIVE, PORT_SUM, SUMMARY_METRICS
 from folioscope.operators.timeseries import FACTOR_RISK, RETURN_DECOMP, RETURN_SERIES, STATISTICS
-from folioscope.sources.landed import latest_export
+from folioscope.sources.landed import EXPORT_KEYS, LINE_KEYS, distinct_lines, winning_files
 from folioscope.sources.typed import COUNTRY_REPORT
 
 NUMBER = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
@@ -72,10 +72,13 @@ def unreadable_values(holding_rows: DataFrame, factor_rows: DataFrame, country_n
     """
     country_nodes = country_nodes.withColumn("report", F.lit(COUNTRY_REPORT))
     fixed = ((holding_rows, PCT_COLUMNS), (factor_rows, ("contribution",)), (country_nodes, ("weight", "active_weight")))
-    parts = [(latest_export(rows), _column_problems(columns)) for rows, columns in fixed]
-    parts.append((latest_export(report_cells), _cell_problems()))
+    parts = [(rows, _column_problems(columns)) for rows, columns in fixed]
+    parts.append((report_cells, _cell_problems()))
     found = None
     for lines, problems in parts:
-        rows = lines.select("portfolio_code", "as_of", "report", "row_no", F.inline(problems.cast(PROBLEM)))
+        # Only lines with a problem are exchanged, but the file that counts is chosen over all lines.
+        wrong = lines.select(*EXPORT_KEYS, *LINE_KEYS, problems.cast(PROBLEM).alias("problems")).filter(F.size("problems") > 0)
+        counting = distinct_lines(wrong.join(winning_files(lines), [*EXPORT_KEYS, "source_file"], "left_semi"))
+        rows = counting.select("portfolio_code", "as_of", "report", "row_no", F.inline("problems"))
         found = rows if found is None else found.unionByName(rows)
     return found

@@ -32,9 +32,14 @@ def export_keys(df: DataFrame, keys: Sequence[str] = EXPORT_KEYS) -> list[str]:
 
 
 def winning_files(df: DataFrame, keys: Sequence[str] = EXPORT_KEYS) -> DataFrame:
-    """One row per export key with the greatest ``source_file``."""
+    """One row per export key with the greatest ``source_file``.
+
+    The files are listed first: Spark sorts the rows that it takes the greatest text of,
+    and would sort every line. ``max`` ignores repeats, for which Spark leaves such a list out.
+    """
     k = export_keys(df, keys)
-    return df.groupBy(*k).agg(F.max("source_file").alias("source_file"))
+    files = df.select(*k, "source_file").distinct()
+    return files.groupBy(*k).agg(F.max_by("source_file", "source_file").alias("source_file"))
 
 
 def is_settled(df: DataFrame) -> bool:

@@ -4,6 +4,7 @@ import datetime as dt
 
 from folioscope.operators.holdings import PCT_COLUMNS
 from folioscope.operators.unreadable import unreadable_values
+from folioscope.sources.landed import winning_files
 
 DAY = dt.date(2025, 3, 31)
 KEYS = "portfolio_code string, as_of date, source_file string, row_no long, "
@@ -46,3 +47,11 @@ def test_each_problem_is_listed_with_its_place(spark):
         ],
         key=repr,
     )
+
+
+def test_files_that_count_are_chosen_without_sorting_all_lines(spark):
+    lines = spark.createDataFrame([("P", dt.date(2025, 3, 31), "r", f) for f in ("a", "c", "b", "c")], "portfolio_code string, as_of date, report string, source_file string")
+    files = winning_files(lines)
+    assert [row.source_file for row in files.collect()] == ["c"]
+    plan = files._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" in plan and "HashAggregate" in [line for line in plan.splitlines() if "Aggregate" in line][-1]
