@@ -25,6 +25,7 @@ from folioscope.sources.exports import (
     matched_files,
     parse_export,
 )
+from folioscope.sources.landed import winning_files
 from folioscope.sources.landing import LINE_COLUMNS, LINES_SCHEMA
 
 ANY_DATE = dt.date(1900, 1, 1)
@@ -91,6 +92,7 @@ def current_lines(spark: SparkSession, work_dir: str) -> DataFrame:
     lines_dir, _ = _paths(work_dir)
     landed = spark.read.schema(LINES_SCHEMA).parquet(lines_dir)
     keys = ["portfolio_key", "report", "as_of"]
-    winners = landed.groupBy(*keys).agg(F.max("source_file").alias("source_file"))
     lines = landed.filter(F.col("row_no").isNotNull())
+    # The files are few beside their lines, so they are hashed and the lines need no sort.
+    winners = winning_files(landed, keys).hint("shuffle_hash")
     return lines.join(winners, [*keys, "source_file"], "left_semi").select(*LINE_COLUMNS)
