@@ -38,8 +38,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, length: int =
         encoder = word_encoder(tokenizer, False)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = memoryview(encoder.encode(text.as_py()) + end)
+            for doc_id, tokens in zip(batch.column(0), encoder.encode_all(batch.column(1))):
+                ids = memoryview(tokens + end)
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[at : at + 4 * length]
                     rows.append((doc_id.as_py(), piece, at // 4, len(part) // 4, zlib.crc32(part)))

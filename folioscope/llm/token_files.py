@@ -84,8 +84,8 @@ def write_token_files(
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                tokens = encoder.encode(text.as_py()) + end
+            for doc_id, tokens in zip(batch.column(0), encoder.encode_all(batch.column(1))):
+                tokens += end
                 ids.append(doc_id.as_py())
                 counts.append(len(tokens) // 4)
                 frames.append(frame(tokens))

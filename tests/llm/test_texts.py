@@ -65,6 +65,20 @@ def test_remembered_words_give_the_ids_of_whole_texts(name, keeps_space):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids, repr(text)
 
 
+@pytest.mark.parametrize("name, keeps_space", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_texts_encoded_together_keep_their_own_ids(name, keeps_space):
+    encoder, whole = WordEncoder(tokenizer_path(name), keeps_space), Tokenizer.from_file(tokenizer_path(name))
+    texts = [*ODD_TEXTS, "x  ", "y", None, "  ", ".", "\n\n", "it's, 'so' é\u0301, a\u0301. b!!? c\u3000 \u2003 d \x1c e", "a<|endoftext|>b c", "d\n\n<|endoftext|>e", "f\n    g \xa0 h", ""]
+    ids = [np.frombuffer(found, "<u4").tolist() for found in encoder.encode_all(pa.array(texts))]
+    assert ids == [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+def test_a_word_is_encoded_once_whatever_mark_follows():
+    encoder = WordEncoder(tokenizer_path("byte_bpe_50k.json"), True)
+    list(encoder.encode_all(pa.array(["a word, a word.", "a word; a word!"])))
+    assert set(encoder._known) == {"a", " word", " a", ",", ".", ";", "!"}
+
+
 def test_long_words_are_not_remembered():
     encoder = WordEncoder(tokenizer_path("word_bpe_49k.json"), False)
     text = "short " + "長" * 3000
