@@ -29,7 +29,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     found = decontamination.contained_items(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    # Once written, the few ids have a known size, so that Spark need not shuffle all texts to join them.
+    leaked = stored(found.select("doc_id").distinct(), "leaked")
+    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

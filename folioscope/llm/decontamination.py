@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folioscope.llm.text_hash import shingle_hashes, shingle_sets, text_slices
+from folioscope.llm.text_hash import SHINGLED_BYTES, shingle_hashes, shingle_sets, text_slices
 
 #: Benchmark items held by each task at once; a larger benchmark takes several passes over the documents.
 BLOCK_ITEMS = 20_000
@@ -45,7 +46,7 @@ def contained_items(docs: DataFrame, items: DataFrame, share: float = 0.8, width
     """
     spark = docs.sparkSession
     items = items.select("item_id", "text")
-    found = spark.createDataFrame([], _MATCHES)
+    found = []
     size = items.agg(F.count("*").alias("items"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
     blocks = math.ceil(max(size["items"] / BLOCK_ITEMS, size["bytes"] / BLOCK_BYTES))
     for block in range(blocks):
@@ -58,8 +59,8 @@ def contained_items(docs: DataFrame, items: DataFrame, share: float = 0.8, width
         keys = np.concatenate(sketches)
         owners = np.repeat(np.arange(len(ids)), [len(s) for s in sketches])
         order = np.argsort(keys, kind="stable")
-        found = found.union(_search(docs, ids, sets, keys[order], owners[order], share, width))
-    return found
+        found.append(_search(docs, ids, sets, keys[order], owners[order], share, width))
+    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], _MATCHES)
 
 
 def _search(docs: DataFrame, ids: list, sets: list[np.ndarray], keys: np.ndarray, owners: np.ndarray, share: float, width: int) -> DataFrame:
@@ -69,7 +70,7 @@ def _search(docs: DataFrame, ids: list, sets: list[np.ndarray], keys: np.ndarray
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for first, data, offsets in text_slices(batch.column(1)):
+            for first, data, offsets in text_slices(batch.column(1), SHINGLED_BYTES):
                 row, value = shingle_hashes(data, offsets, width)
                 hit = np.flatnonzero(few[value >> np.uint64(44)])
                 low, high = np.searchsorted(keys, value[hit]), np.searchsorted(keys, value[hit], "right")

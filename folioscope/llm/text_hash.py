@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
+#: Bytes of text whose shingles are hashed together; that takes some fifty times as much memory.
+SHINGLED_BYTES = 1 << 18
 _LANES = np.random.default_rng(20240501).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _LOWER = np.array([_BYTES[b + 32] if 65 <= b <= 90 else _BYTES[b] for b in range(256)])
@@ -39,7 +41,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0 to n of the base and of its inverse modulo 2**64."""
-    size = 1 << max(21, n.bit_length())
+    size = 1 << max(19, n.bit_length())
     up, down = _powers(size)
     return up[: n + 1], down[: n + 1]
 
@@ -117,7 +119,7 @@ def shingle_hashes(data: np.ndarray, offsets: np.ndarray, width: int = 5) -> tup
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int = 5) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
-    for _, data, offsets in text_slices(texts):
+    for _, data, offsets in text_slices(texts, SHINGLED_BYTES):
         row, value = shingle_hashes(data, offsets, width)
         ends = np.searchsorted(row, np.arange(len(offsets)))
         for a, b in zip(ends[:-1], ends[1:]):

@@ -21,7 +21,7 @@ REMEMBERED = 1_500_000
 #: Longer ones, like whole texts without spaces, seldom come again and are encoded each time.
 LONGEST = 40
 #: Bytes of text whose words are looked up together.
-RUN_BYTES = 1 << 23
+RUN_BYTES = 1 << 21
 #: New words handed to the tokenizer at once.
 TOGETHER = 1000
 

@@ -26,6 +26,16 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     assert sorted({row.doc_id for row in packed.collect()}) == [0, 1, 6]
 
 
+def test_texts_stay_in_place_while_leaked_ones_are_dropped(spark, tmp_path):
+    leaked = "a benchmark question of seven words here"
+    rows = [(1, leaked), (1, "another text of the same document"), (2, "a clean text"), (None, leaked), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert sorted(kept.collect(), key=str) == sorted([(2, "a clean text"), (None, leaked), (3, None)], key=str)
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_redaction_leaves_other_columns_alone(spark):
     # A credential made up for the test.
     docs = spark.createDataFrame([(1, "password=abcdefgh", "mine", "too")], "doc_id long, text string, spans string, kinds string")

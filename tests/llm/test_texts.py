@@ -1,6 +1,7 @@
 """Operators on documents against brute force, on small rows made up for the tests."""
 
 import re
+import tracemalloc
 import zlib
 from pathlib import Path
 
@@ -17,6 +18,7 @@ from folioscope.llm import (
     repeated_passages,
     secrets,
     sharding,
+    text_hash,
     token_files,
 )
 from folioscope.llm.graph import components
@@ -212,6 +214,17 @@ def test_trigram_queries():
     assert secrets.trigram_query("[0-9a-f]{24,}") == []
 
 
+def test_hashing_many_texts_takes_little_memory():
+    texts = pa.array([prose(i, 300) for i in range(50)] * 40)
+    text_hash._powers.cache_clear()
+    tracemalloc.start()
+    try:
+        assert sum(map(len, shingle_sets(texts))) == 40 * sum(map(len, shingle_sets(texts[:50])))
+        assert tracemalloc.get_traced_memory()[1] < 30e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_benchmark_items_inside_long_documents(spark, docs, empty, monkeypatch):
     items = {1: prose(7, 40), 2: prose(8, 12), 3: prose(9, 30), 4: None, 5: "one"}
     lacking = " ".join(items[1].split()[:34])
