@@ -16,12 +16,12 @@ import pyarrow as pa
 
 from folioscope.llm.text_hash import text_slices
 
-#: Words that a worker remembers before it starts afresh (about 200 bytes each).
-REMEMBERED = 1_500_000
+#: New words after which a worker forgets those that have not come again since as many before (about 200 bytes each).
+REMEMBERED = 250_000
 #: Longer ones, like whole texts without spaces, seldom come again and are encoded each time.
 LONGEST = 40
 #: Bytes of text whose words are looked up together.
-RUN_BYTES = 1 << 21
+RUN_BYTES = 1 << 20
 #: New words handed to the tokenizer at once.
 TOGETHER = 1000
 
@@ -71,6 +71,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._keeps_space = keeps_space
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         # A special token parts the words on both sides of it, whatever they are.
         self._parting, token = next(iter(self._tokenizer.get_added_tokens_decoder().items()))
         self._between = token.content
@@ -90,11 +91,16 @@ class WordEncoder:
 
     def _look_up(self, words: list[str]) -> list[bytes]:
         if len(self._known) > REMEMBERED:
-            self._known.clear()
+            self._known, self._older = {}, self._known
         if not self._keeps_space:
             words = [word.lstrip(" \n") for word in words]
         found = list(map(self._known.get, words))
-        new = [i for i, ids in enumerate(found) if ids is None]
+        new = []
+        for i in [i for i, ids in enumerate(found) if ids is None]:
+            if (ids := self._older.get(words[i])) is None:
+                new.append(i)
+            else:
+                found[i] = self._known[words[i]] = ids
         for some in (new[i : i + TOGETHER] for i in range(0, len(new), TOGETHER)):
             for i, ids in zip(some, self._new([words[i] for i in some])):
                 found[i] = ids

@@ -88,6 +88,22 @@ def test_long_words_are_not_remembered():
     assert set(encoder._known) == {"short"}
 
 
+def test_remembered_words_take_little_memory():
+    encoder = WordEncoder(tokenizer_path("word_bpe_49k.json"), False)
+    asked = []
+    # Made-up ids stand for the tokenizer's, which would take long for so many words.
+    encoder._new = lambda words: asked.extend(words) or [word.encode() for word in words]
+    tracemalloc.start()
+    try:
+        for first in range(0, 1_000_000, 50_000):
+            text = " ".join(["often", *map(str, range(first, first + 50_000))])
+            assert encoder.encode(text) == text.replace(" ", "").encode()
+        assert tracemalloc.get_traced_memory()[0] < 100e6
+    finally:
+        tracemalloc.stop()
+    assert asked.count("often") == 1
+
+
 def test_token_files_round_trip(spark, docs, empty):
     path = fresh_folder(spark, "tokens")
     token_files.write_token_files(docs, path, tokenizer_path("byte_bpe_50k.json"))
